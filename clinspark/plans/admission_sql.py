@@ -259,3 +259,28 @@ r AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PR
 SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
   THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc FROM r"""
 
+
+_CASE_COLUMN = "CASE lv.column_name " + " ".join(f"WHEN '{c}' THEN fr.{c}" for c in _CATS) + " END"
+
+ADMISSION_FEATURES_SQL = _CTE + """
+, lists AS (
+  SELECT admission_id,
+    coalesce(list(diagnosis_code ORDER BY src_ord) FILTER (WHERE diagnosis_code IS NOT NULL), []) AS l
+  FROM diagnoses GROUP BY 1),
+fr AS (SELECT row_number() OVER () AS rid, f.* FROM f),
+lm AS (
+  SELECT fr.rid, map_from_entries(list(struct_pack(k := 'lab_mean_' || i.item_name, v := coalesce(m.mean, 0.0)))) AS lab_means
+  FROM fr CROSS JOIN items i
+  LEFT JOIN means m ON m.admission_id = fr.admission_id AND m.item_name = i.item_name
+  GROUP BY fr.rid),
+lv0 AS (""" + " UNION ".join(f"SELECT '{c}' AS column_name, {c} AS level FROM j WHERE {c} IS NOT NULL" for c in _CATS) + """),
+lv AS (SELECT * FROM lv0 QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY level) > 1),
+dm AS (
+  SELECT fr.rid, map_from_entries(list(struct_pack(k := lv.column_name || '_' || lv.level,
+    v := coalesce(""" + _CASE_COLUMN + """ = lv.level, false)))) AS dummies
+  FROM fr CROSS JOIN lv GROUP BY fr.rid)
+SELECT fr.patient_id, fr.admission_id, fr.admittime, fr.dischtime, fr.hospital_expire_flag, fr.dob,
+  fr.age_at_admission, fr.length_of_stay_days, coalesce(lists.l, []) AS diagnoses_list,
+  fr.is_weekend_admission, lm.lab_means, dm.dummies
+FROM fr LEFT JOIN lists ON lists.admission_id = fr.admission_id
+LEFT JOIN lm ON lm.rid = fr.rid LEFT JOIN dm ON dm.rid = fr.rid"""

@@ -178,3 +178,50 @@ d AS (
   UNION ALL SELECT a.SUBJID, 'READM_FL', a.READM_FL, b.READM_FL FROM a JOIN b USING (SUBJID)
   UNION ALL SELECT a.SUBJID, 'BMIBL', a.BMIBL, b.BMIBL FROM a JOIN b USING (SUBJID))
 SELECT * FROM d WHERE first_value IS DISTINCT FROM restated_value"""
+
+# Subject feature rows before filling: encoded levels, birth-date age, lab means.
+_SUBJECT_CTE = _CTE + """
+, lvl AS (
+  SELECT DISTINCT 'SEX' AS k, SEX AS v FROM adsl WHERE SEX IS NOT NULL
+  UNION SELECT DISTINCT 'RACE', RACE FROM adsl WHERE RACE IS NOT NULL),
+codes AS (SELECT k, v, CAST(row_number() OVER (PARTITION BY k ORDER BY v) - 1 AS BIGINT) AS code FROM lvl),
+labm AS (
+  SELECT USUBJID, avg(AVAL) FILTER (WHERE PARAMCD = 'CREATINI') AS CREATINI,
+    avg(AVAL) FILTER (WHERE PARAMCD = 'GLUCOSE') AS GLUCOSE
+  FROM adlb WHERE AVAL IS NOT NULL GROUP BY USUBJID),
+raw AS (
+  SELECT a.USUBJID, (DATE '2025-01-01' - CAST(a.BRTHDTC AS DATE)) / 365.25 AS AGE,
+    cs.code AS SEX, cr.code AS RACE, a.BMIBL, a.NHOSP, l.CREATINI, l.GLUCOSE,
+    CAST(CASE WHEN a.READM_FL = 'Y' THEN 1 ELSE 0 END AS BIGINT) AS Target
+  FROM adsl a
+  LEFT JOIN codes cs ON cs.k = 'SEX' AND cs.v = a.SEX
+  LEFT JOIN codes cr ON cr.k = 'RACE' AND cr.v = a.RACE
+  LEFT JOIN labm l ON l.USUBJID = a.USUBJID)
+"""
+
+SUBJECT_FEATURES_SQL = _SUBJECT_CTE + """
+SELECT USUBJID, coalesce(AGE, avg(AGE) OVER ()) AS AGE, SEX, RACE,
+  coalesce(BMIBL, avg(BMIBL) OVER ()) AS BMIBL, NHOSP,
+  coalesce(CREATINI, avg(CREATINI) OVER ()) AS CREATINI,
+  coalesce(GLUCOSE, avg(GLUCOSE) OVER ()) AS GLUCOSE, Target
+FROM raw"""
+
+MEAN_IMPUTE_FEATURES_SQL = _SUBJECT_CTE + """
+SELECT 'AGE' AS feature, count(*) FILTER (WHERE AGE IS NULL) AS n_missing, avg(AGE) AS fill_value FROM raw
+UNION ALL SELECT 'BMIBL', count(*) FILTER (WHERE BMIBL IS NULL), avg(BMIBL) FROM raw
+UNION ALL SELECT 'CREATINI', count(*) FILTER (WHERE CREATINI IS NULL), avg(CREATINI) FROM raw
+UNION ALL SELECT 'GLUCOSE', count(*) FILTER (WHERE GLUCOSE IS NULL), avg(GLUCOSE) FROM raw"""
+
+LABEL_ENCODE_LEVELS_SQL = _SUBJECT_CTE + "SELECT k AS variable, v AS level, code FROM codes"
+
+READMISSION_VALUE_COUNTS_SQL = _SUBJECT_CTE + """
+SELECT CAST(CASE WHEN READM_FL = 'Y' THEN 1 ELSE 0 END AS BIGINT) AS Target, count(*) AS n FROM adsl GROUP BY 1"""
+
+BALANCED_WEIGHTS_SQL = _SUBJECT_CTE + """
+SELECT Target, count(*) AS n_rows,
+  (SELECT count(*) FROM raw) / ((SELECT count(DISTINCT Target) FROM raw) * count(*)) AS weight
+FROM raw GROUP BY Target"""
+
+RANDOM_SPLIT_SQL = _SUBJECT_CTE + """
+, t AS (SELECT count(*) AS n, CAST((3 * count(*) + 9) // 10 AS BIGINT) AS test FROM raw)
+SELECT 'test' AS split, test AS rows FROM t UNION ALL SELECT 'train', n - test FROM t"""
