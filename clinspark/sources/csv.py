@@ -19,6 +19,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("nanValue", "NaN")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -27,11 +29,14 @@ def csv_sink(df: DataFrame, path: str) -> None:
     """Replace ``path`` with the rows of ``df`` as CSV parts with headers.
 
     NULL is written as an empty field and an empty string as ``""`` so that
-    the two stay apart on read-back.
+    the two stay apart on read-back. Leading and trailing blanks are kept
+    (the writer would trim them by default), since ``'M '`` is not ``'M'``.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("nullValue", "")
         .csv(path)
