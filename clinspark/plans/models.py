@@ -22,6 +22,7 @@ from clinspark.operators.splits import exact_split, split_counts
 from clinspark.plans import study
 from clinspark.plans.common import load, output_path
 from clinspark.sources import csv_sink, write_layer
+from clinspark.sources.snapshots import SnapshotTable
 
 SEED = 42
 TEST_FRACTION = 0.3
@@ -215,6 +216,74 @@ def mortality_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(coef, "feature string, coefficient double")
 
 
+@dataclass
+class FittedMortality:
+    """A fitted mortality model with everything needed to score new rows the
+    same way: category levels, scaling parameters and feature order."""
+
+    levels: adm.AdmissionLevels
+    scaling: dict
+    columns: list
+    names: list
+    model: object
+
+    def features(self, admissions: DataFrame, patients: DataFrame, lab_means: DataFrame) -> DataFrame:
+        """Scaled model inputs for admission rows; ``lab_means`` holds the
+        ``_lab<i>`` columns per admission (as from ``lab_mean_columns``). A
+        level not seen at fitting sets no dummy."""
+        rows = adm.feature_rows(adm.with_patients(admissions, patients).join(lab_means, "admission_id", "left"))
+        cols = self.levels.feature_columns()
+        rows = rows.withColumns(
+            {f"_lab{i}": F.coalesce(F.col(f"_lab{i}"), F.lit(0.0)) for i in range(len(self.levels.lab_items))}
+        ).withColumns(
+            {cols[f"{c}_{lvl}"]: adm.dummy_flag(c, lvl).cast("double") for c, lvl in self.levels.dummy_levels()}
+        )
+        return ml.apply_scaling(rows, self.scaling)
+
+    def score(self, admissions: DataFrame, patients: DataFrame, lab_means: DataFrame) -> DataFrame:
+        return ml.score(self.model, self.features(admissions, patients, lab_means), self.columns)
+
+    def save(self, spark: SparkSession, root: str) -> None:
+        """Store the model, then its parameters; the parameters' commit marker
+        makes the saved model visible."""
+        import json
+        import uuid
+
+        model_path = f"{root}/model-{uuid.uuid4().hex}"
+        self.model.write().save(model_path)
+        meta = {
+            "lab_items": list(self.levels.lab_items),
+            "categories": {k: list(v) for k, v in self.levels.categories.items()},
+            "scaling": {k: list(v) for k, v in self.scaling.items()},
+            "columns": self.columns,
+            "names": self.names,
+            "model_path": model_path,
+        }
+        table = SnapshotTable(spark, f"{root}/meta")
+        table.commit(spark.createDataFrame([(json.dumps(meta),)], "meta string"), table.next_version())
+
+    @staticmethod
+    def load(spark: SparkSession, root: str) -> "FittedMortality | None":
+        import json
+
+        from pyspark.ml.classification import LogisticRegressionModel
+
+        stored = SnapshotTable(spark, f"{root}/meta").read()
+        if stored is None:
+            return None
+        meta = json.loads(stored.first()["meta"])
+        levels = adm.AdmissionLevels(
+            lab_items=tuple(meta["lab_items"]), categories={k: tuple(v) for k, v in meta["categories"].items()}
+        )
+        return FittedMortality(
+            levels,
+            {k: tuple(v) for k, v in meta["scaling"].items()},
+            meta["columns"],
+            meta["names"],
+            LogisticRegressionModel.load(meta["model_path"]),
+        )
+
+
 @dataclass
 class MortalityFit:
     data: MortalityData
@@ -222,14 +291,15 @@ class MortalityFit:
     test: DataFrame
     scored: DataFrame
 
+    def fitted(self) -> FittedMortality:
+        return FittedMortality(self.data.levels, self.data.scaling, self.data.columns, self.data.names, self.model)
+
 
 def fit_mortality(spark: SparkSession, base_dir: str) -> MortalityFit:
     """Stratified exact 70/30 split, logistic fit on training rows, scored test rows."""
     data = mortality_rows(spark, base_dir)
-    key_cols = [c for c in data.rows.columns if c not in data.columns]
-    split = exact_split(data.rows, TEST_FRACTION, SEED, stratum="hospital_expire_flag", key_columns=[
-        c for c in key_cols if c not in ("diagnoses_list",)
-    ]).checkpoint()
+    key_cols = [c for c in data.rows.columns if c not in data.columns and c != "diagnoses_list"]
+    split = exact_split(data.rows, TEST_FRACTION, SEED, stratum="hospital_expire_flag", key_columns=key_cols).checkpoint()
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     model = ml.fit_logistic(train, data.columns, "hospital_expire_flag", train.count())
@@ -237,6 +307,21 @@ def fit_mortality(spark: SparkSession, base_dir: str) -> MortalityFit:
     return MortalityFit(data, model, test, scored)
 
 
+def mortality_model_root(spark: SparkSession, base_dir: str) -> str:
+    return output_path(spark, base_dir, "models", "mortality")
+
+
+def fitted_mortality(spark: SparkSession, base_dir: str) -> FittedMortality:
+    """The stored mortality model; fitted (as the admission job does) and
+    stored only when none exists yet."""
+    root = mortality_model_root(spark, base_dir)
+    found = FittedMortality.load(spark, root)
+    if found is None:
+        found = fit_mortality(spark, base_dir).fitted()
+        found.save(spark, root)
+    return found
+
+
 def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     fit = fit_mortality(spark, base_dir)
     return fit.scored.select("admission_id", "hospital_expire_flag", "prediction", "probability")
@@ -250,6 +335,7 @@ def admission_mortality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     write_layer(admission.admission_profile_job(spark, base_dir), output_path(spark, base_dir, "models", "admission_profile"))
     fit = fit_mortality(spark, base_dir)
+    fit.fitted().save(spark, mortality_model_root(spark, base_dir))
     scored = fit.scored.withColumnRenamed("hospital_expire_flag", "label")
     write_layer(metrics.accuracy(scored), output_path(spark, base_dir, "models", "mortality_accuracy"))
     write_layer(metrics.confusion_matrix(scored), output_path(spark, base_dir, "models", "mortality_confusion"))
