@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinspark.config import DEFAULT_AS_OF, DEFAULT_STUDY, StudyConfig
@@ -209,3 +209,39 @@ def stays_per_subject(ho: DataFrame) -> DataFrame:
 def readmitted_subjects(ho: DataFrame, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
     """Distinct subjects with a stay whose outcome is exactly the readmission term."""
     return ho.filter(F.col("HOTERM") == cfg.readmitted_term).select("USUBJID").distinct()
+
+
+def next_stay_flags(encounters: DataFrame, window_days: int = 30) -> DataFrame:
+    """For each distinct stay row, the next admission date of the same patient
+    (later date, or the same date with a larger src_ord), the days from
+    discharge to it, and whether it falls within ``window_days``.
+
+    Rows are ordered within (patient, admission date) only; the step to the
+    next day comes from the distinct (patient, date) pairs. A patient with a
+    very large share of the rows is thus spread over its dates instead of
+    being ordered in one task.
+    """
+    rows = encounters.distinct()
+    by_day = Window.partitionBy("patient_id", "admission_date").orderBy("src_ord")
+    days = rows.select("patient_id", "admission_date").distinct()
+    following = days.withColumn(
+        "_next_day", F.lead("admission_date").over(Window.partitionBy("patient_id").orderBy("admission_date"))
+    )
+    flagged = rows.withColumn("_later_same_day", F.lead("src_ord").over(by_day).isNotNull()).join(
+        following, ["patient_id", "admission_date"], "left"
+    )
+    nxt = F.when(F.col("_later_same_day"), F.col("admission_date")).otherwise(F.col("_next_day"))
+    gap = F.datediff(F.col("next_admission_date"), F.col("discharge_date")).cast("long")
+    return flagged.withColumn("next_admission_date", nxt).select(
+        "encounter_id",
+        "patient_id",
+        "src_ord",
+        "next_admission_date",
+        gap.alias("days_to_next"),
+        F.when(F.col("next_admission_date").isNull(), F.lit(0))
+        .when(F.col("discharge_date").isNull(), F.lit(None))
+        .when((gap >= 0) & (gap <= window_days), F.lit(1))
+        .otherwise(F.lit(0))
+        .cast("long")
+        .alias("readmit_30d"),
+    )

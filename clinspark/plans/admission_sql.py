@@ -3,12 +3,17 @@ return, over views named after the raw tables. The tests compare each query
 with its statement.
 """
 
-# Feature rows (admissions times matching patients) with age, stay length and
-# weekend flag; current admissions; per-admission lab means.
-_CTE = """
-WITH j AS (
+def _cte(rows: str = "admissions") -> str:
+    """Common table expressions; ``rows`` is the admission relation the
+    feature rows start from (all rows as stored, or ``cur``)."""
+    return f"""
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY admission_id ORDER BY src_ord DESC) AS rn FROM admissions)
+  WHERE rn = 1),
+j AS (
   SELECT a.*, p.gender, p.dob, p.ethnicity, p.marital_status
-  FROM admissions a LEFT JOIN adm_patients p ON a.patient_id = p.patient_id),
+  FROM {rows} a LEFT JOIN adm_patients p ON a.patient_id = p.patient_id),
 f AS (
   SELECT j.*,
     CAST(coalesce(trunc((CAST(admittime AS DATE) - dob) / 365.25), 0) AS BIGINT) AS age_at_admission,
@@ -16,10 +21,6 @@ f AS (
       ELSE greatest(1, floor(epoch(dischtime - admittime) / 86400)) END AS BIGINT) AS length_of_stay_days,
     CAST(CASE WHEN isodow(admittime) IN (6, 7) THEN 1 ELSE 0 END AS BIGINT) AS is_weekend_admission
   FROM j),
-cur AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY admission_id ORDER BY src_ord DESC) AS rn FROM admissions)
-  WHERE rn = 1),
 items AS (SELECT DISTINCT item_name FROM lab_results),
 means AS (
   SELECT admission_id, item_name, avg(value) AS mean
@@ -33,6 +34,11 @@ scored2 AS (SELECT label, score, CAST(score >= 0.5 AS BIGINT) AS prediction FROM
 """
 
 
+# Feature rows (admissions times matching patients) with age, stay length and
+# weekend flag; current admissions; per-admission lab means; stand-in scores.
+_CTE = _cte()
+
+
 def _histogram(column: str, bins: int) -> str:
     return _CTE + f"""
 , s AS (SELECT min({column}) AS lo0, max({column}) AS hi0 FROM f),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import importlib
 
-_MODULES = ("clinspark.plans.study_sql", "clinspark.plans.admission_sql", "clinspark.plans.jobs_sql")
+_MODULES = ("clinspark.plans.study_sql", "clinspark.plans.admission_sql", "clinspark.plans.jobs_sql", "clinspark.plans.streams_sql")
 
 
 def reference_sql(name: str) -> str | None:

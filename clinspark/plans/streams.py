@@ -178,6 +178,8 @@ def score_admissions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = BatchLog(spark, path)
     fitted = fitted_mortality(spark, base_dir)
     patients, labs = load(spark, base_dir, "adm_patients", "lab_results")
+    # Rows of one patient id are copies; one of them gives one score per admission row.
+    patients = patients.dropDuplicates(["patient_id"])
     lab_static = adm.lab_mean_columns(labs, fitted.levels.lab_items).checkpoint()
     stream = stream_table(spark, base_dir, "admissions", max_files_per_trigger=1)
 
@@ -369,7 +371,10 @@ def admission_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         labs = lab_state.read(batch_id).join(touched, "admission_id", "left_semi")
         refreshed = _feature_rows_for(cur, patients, diags, labs)
         previous = features.read(features.latest(before=batch_id))
-        kept = refreshed if previous is None else previous.join(touched, "admission_id", "left_anti").unionByName(refreshed)
+        if previous is None:
+            kept = refreshed
+        else:
+            kept = previous.join(touched, "admission_id", "left_anti").select(*UPSERT_COLUMNS).unionByName(refreshed)
         features.commit(kept, batch_id)
 
     run_available(_admission_events(spark, base_dir), ckpt, each)

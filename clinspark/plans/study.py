@@ -100,6 +100,13 @@ def readmitted_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
     return sdtm.readmitted_subjects(_ho(spark, base_dir))
 
 
+def readmission_30day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per distinct stay: the patient's next admission and whether it came
+    within 30 days of discharge."""
+    (encounters,) = load(spark, base_dir, "encounters")
+    return sdtm.next_stay_flags(encounters, 30)
+
+
 def baseline_bmi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline BMI per subject having a BMI record (earliest record's value)."""
     return adam.baseline_bmi(_vs(spark, base_dir))

@@ -225,3 +225,17 @@ FROM raw GROUP BY Target"""
 RANDOM_SPLIT_SQL = _SUBJECT_CTE + """
 , t AS (SELECT count(*) AS n, CAST((3 * count(*) + 9) // 10 AS BIGINT) AS test FROM raw)
 SELECT 'test' AS split, test AS rows FROM t UNION ALL SELECT 'train', n - test FROM t"""
+
+READMISSION_30DAY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM encounters),
+n AS (
+  SELECT e.encounter_id, e.patient_id, e.src_ord, e.discharge_date,
+    (SELECT min(o.admission_date) FROM e o
+     WHERE o.patient_id = e.patient_id AND (o.admission_date > e.admission_date
+       OR (o.admission_date = e.admission_date AND o.src_ord > e.src_ord))) AS next_admission_date
+  FROM e)
+SELECT encounter_id, patient_id, src_ord, next_admission_date,
+  CAST(next_admission_date - discharge_date AS BIGINT) AS days_to_next,
+  CAST(CASE WHEN next_admission_date IS NULL THEN 0 WHEN discharge_date IS NULL THEN NULL
+    WHEN next_admission_date - discharge_date BETWEEN 0 AND 30 THEN 1 ELSE 0 END AS BIGINT) AS readmit_30d
+FROM n"""

@@ -39,7 +39,7 @@ def replace_keys(stored: DataFrame | None, updates: DataFrame, keys: Sequence[st
     if stored is None:
         return updates
     keep = stored.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-    return keep.unionByName(updates)
+    return keep.select(*stored.columns).unionByName(updates.select(*stored.columns))
 
 
 def merge_into(table: SnapshotTable, batch_id: int, merge) -> bool:

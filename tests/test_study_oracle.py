@@ -29,6 +29,7 @@ CASES = [
     ("sas_dm_job", study_sql.SAS_DM_JOB_SQL),
     ("sas_adsl_job", study_sql.SAS_ADSL_JOB_SQL),
     ("adsl_implementation_diff", study_sql.ADSL_IMPLEMENTATION_DIFF_SQL),
+    ("readmission_30day", study_sql.READMISSION_30DAY_SQL),
 ]
 
 
