@@ -1,0 +1,308 @@
+"""Synthetic clinical tables built as Spark jobs.
+
+Every draw is a function of (seed, row key, draw name), computed from a hash
+of those values, so a table is the same under any partitioning and any
+number of executors, and each generator scales with its parent table: one
+row per key of ``spark.range(n)`` or of a given DataFrame, exploded into
+child rows where the clinical process has several.
+
+The distributions follow the study and admission simulators: weighted
+categories, uniform integers and times, normal values and Poisson counts.
+Nothing reads the clock: ``as_of`` is the "now" of the simulation.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clinspark.config import DEFAULT_AS_OF
+from clinspark.functions import hex_id
+
+_MASK53 = (1 << 53) - 1
+
+# Study simulator: category values with their probabilities.
+SEX_DRAW = (("M", 0.48), ("F", 0.52))
+RACE_DRAW = (("WHITE", 0.6), ("BLACK OR AFRICAN AMERICAN", 0.2), ("ASIAN", 0.1), ("OTHER", 0.1))
+STAYS_DRAW = ((0, 0.2), (1, 0.4), (2, 0.3), (3, 0.1))
+OUTCOME_DRAW = (("DISCHARGED", 0.8), ("TRANSFERRED", 0.1), ("DEATH", 0.05), ("READMITTED", 0.05))
+DIAGNOSIS_DRAW = (("I10", 0.3), ("E11", 0.3), ("J18", 0.2), ("I50", 0.1), ("N17", 0.1))
+
+# Admission simulator: uniform category values.
+ADM_GENDER_DRAW = (("Male", 0.49), ("Female", 0.49), ("Other", 0.02))
+ETHNICITIES = ("White", "Black", "Asian", "Hispanic", "Other")
+MARITAL_STATES = ("Single", "Married", "Divorced", "Widowed")
+ADMISSION_TYPES = ("Emergency", "Urgent", "Elective", "Newborn")
+ADMISSION_LOCATIONS = ("Emergency Room", "Clinic", "Transfer")
+DISCHARGE_LOCATIONS = ("Home", "Skilled Nursing Facility", "Rehab", "Expired")
+INSURANCES = ("Private", "Medicare", "Medicaid", "Other")
+# The ten ICD-10 codes drawn (with replacement) for admission diagnoses.
+ADMISSION_DIAGNOSES = ("I10", "E11.9", "J45.909", "K21.9", "N18.9", "G40.909", "M17.9", "F32.9", "J06.9", "R51")
+# Lab items: name, mean, standard deviation, floor, unit.
+LAB_ITEMS = (
+    ("Sodium", 140.0, 3.0, 120.0, "mEq/L"),
+    ("Potassium", 4.0, 0.5, 2.5, "mEq/L"),
+    ("Creatinine", 1.0, 0.3, 0.5, "mg/dL"),
+    ("Hemoglobin", 14.0, 2.0, 5.0, "g/dL"),
+    ("White Blood Cell Count", 8.0, 3.0, 1.0, "K/uL"),
+)
+
+
+# -- draws -----------------------------------------------------------------------------
+
+def uniform(seed: int, name: str, *keys: Column) -> Column:
+    """A uniform draw in [0, 1) determined by the seed, the draw name and the keys."""
+    h = F.xxhash64(F.lit(seed), F.lit(name), *keys)
+    return (h.bitwiseAND(F.lit(_MASK53)) / F.lit(float(1 << 53))).cast("double")
+
+
+def uniform_int(u: Column, low: int, high: int) -> Column:
+    """Whole number from ``low`` to ``high`` inclusive."""
+    return (F.floor(u * F.lit(high - low + 1)) + F.lit(low)).cast("long")
+
+
+def weighted(u: Column, choices: Sequence[tuple[object, float]]) -> Column:
+    """A value drawn by its weight (the last value takes any rounding slack)."""
+    expr = None
+    acc = 0.0
+    for value, p in choices[:-1]:
+        acc += p
+        expr = F.when(u < F.lit(acc), F.lit(value)) if expr is None else expr.when(u < F.lit(acc), F.lit(value))
+    last = F.lit(choices[-1][0])
+    return last if expr is None else expr.otherwise(last)
+
+
+def uniform_choice(u: Column, values: Sequence[object]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), uniform_int(u, 1, len(values)).cast("int"))
+
+
+def normal(u1: Column, u2: Column, mean: float | Column, sd: float | Column) -> Column:
+    """Box-Muller transform of two uniforms."""
+    z = F.sqrt(-2.0 * F.log(F.lit(1.0) - u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+    return (mean if isinstance(mean, Column) else F.lit(mean)) + (sd if isinstance(sd, Column) else F.lit(sd)) * z
+
+
+def poisson(u: Column, lam: float) -> Column:
+    """Inverse-CDF Poisson draw; the tail beyond the last threshold holds less
+    than 1e-15 of the mass."""
+    top = int(lam + 12 * math.sqrt(lam) + 25)
+    p = math.exp(-lam)
+    cdf = 0.0
+    expr = None
+    for k in range(top):
+        cdf += p
+        cond = u < F.lit(cdf)
+        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+        p *= lam / (k + 1)
+    return expr.otherwise(F.lit(top)).cast("long")
+
+
+def _row_order(seed: int, *keys: Column) -> Column:
+    """A repeatable stand-in for file order: a non-negative hash of the row key."""
+    return F.xxhash64(F.lit(seed), F.lit("src_ord"), *keys).bitwiseAND(F.lit((1 << 63) - 1))
+
+
+def _explode_slots(df: DataFrame, count: Column, name: str = "slot") -> DataFrame:
+    """One row per slot 1..count; rows with a count of 0 disappear."""
+    return df.filter(count > 0).withColumn(name, F.explode(F.sequence(F.lit(1), count.cast("int")))).withColumn(
+        name, F.col(name).cast("long")
+    )
+
+
+def interval_seconds(delta: Column) -> Column:
+    """Seconds in a day-time interval (independent of any time zone)."""
+    return (
+        F.extract(F.lit("DAY"), delta).cast("double") * 86400
+        + F.extract(F.lit("HOUR"), delta).cast("double") * 3600
+        + F.extract(F.lit("MINUTE"), delta).cast("double") * 60
+        + F.extract(F.lit("SECOND"), delta).cast("double")
+    )
+
+
+def _date(as_of: dt.date) -> Column:
+    return F.lit(as_of.isoformat()).cast("date")
+
+
+# -- study tables ----------------------------------------------------------------------------
+
+def synth_patients(keys: DataFrame, key: str = "id", seed: int = 42, as_of: dt.date = DEFAULT_AS_OF, id_width: int = 32) -> DataFrame:
+    """One study patient per key row: opaque hex id, sex, race, and a birth
+    date 18 to 90 years (of 365 days) before ``as_of``."""
+    k = F.col(key)
+    return keys.select(
+        hex_id(F.lit(seed), F.lit("patient"), k, width=id_width).alias("patient_id"),
+        weighted(uniform(seed, "gender", k), SEX_DRAW).alias("gender"),
+        F.date_sub(_date(as_of), uniform_int(uniform(seed, "dob", k), 18 * 365, 90 * 365).cast("int")).alias("dob"),
+        weighted(uniform(seed, "race", k), RACE_DRAW).alias("race"),
+    )
+
+
+def synth_encounters(patients: DataFrame, seed: int = 42, as_of: dt.date = DEFAULT_AS_OF, id_width: int = 32) -> DataFrame:
+    """0 to 3 stays per patient, chained in time from the 18th birthday (or a
+    year before ``as_of`` when that is later): each admission follows the
+    previous discharge by 1 to 730 days and lasts 1 to 14 days; stays that
+    would start after ``as_of`` are not generated."""
+    pid = F.col("patient_id")
+    now = _date(as_of)
+    adult = F.date_add(F.col("dob"), 18 * 365)
+    start = F.when(adult > now, F.date_sub(now, 365)).otherwise(adult)
+    n = weighted(uniform(seed, "n_stays", pid), STAYS_DRAW).cast("long")
+    gaps = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda s: uniform_int(uniform(seed, "gap", pid, s), 1, 730))
+    stays = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda s: uniform_int(uniform(seed, "los", pid, s), 1, 14))
+    base = patients.select("patient_id", start.alias("_start"), n.alias("_n"), gaps.alias("_gaps"), stays.alias("_los"))
+    slots = _explode_slots(base, F.col("_n"))
+    s = F.col("slot").cast("int")
+    offset = F.aggregate(F.slice("_gaps", 1, s), F.lit(0).cast("long"), lambda a, x: a + x) + F.aggregate(
+        F.slice("_los", 1, s - 1), F.lit(0).cast("long"), lambda a, x: a + x
+    )
+    admit = F.date_add(F.col("_start"), offset.cast("int"))
+    rows = slots.select(
+        "patient_id",
+        hex_id(F.lit(seed), F.lit("encounter"), pid, F.col("slot"), width=id_width).alias("encounter_id"),
+        admit.alias("admission_date"),
+        F.date_add(admit, F.element_at("_los", s).cast("int")).alias("discharge_date"),
+        weighted(uniform(seed, "outcome", pid, F.col("slot")), OUTCOME_DRAW).alias("outcome"),
+        weighted(uniform(seed, "diagnosis", pid, F.col("slot")), DIAGNOSIS_DRAW).alias("diagnosis_code"),
+        _row_order(seed, pid, F.col("slot")).alias("src_ord"),
+    )
+    return rows.filter(F.col("admission_date") <= now)
+
+
+def synth_labs(encounters: DataFrame, seed: int = 42) -> DataFrame:
+    """1 to 3 draws per stay, 0 to 2 days after admission, each giving a
+    Glucose N(100, 20) to 1 decimal and a Creatinine N(1.0, 0.3) to 2 decimals
+    (mg/dL, not clamped)."""
+    eid = F.col("encounter_id")
+    base = encounters.select("patient_id", "encounter_id", "admission_date", uniform_int(uniform(seed, "n_labs", eid), 1, 3).alias("_n"))
+    draws = _explode_slots(base, F.col("_n"), "draw")
+    d = F.col("draw")
+    date = F.date_add("admission_date", uniform_int(uniform(seed, "lab_day", eid, d), 0, 2).cast("int"))
+    tests = F.array(
+        F.struct(
+            F.lit("Glucose").alias("test_name"),
+            F.bround(normal(uniform(seed, "glu1", eid, d), uniform(seed, "glu2", eid, d), 100.0, 20.0), 1).alias("result_value"),
+            F.lit(0).alias("k"),
+        ),
+        F.struct(
+            F.lit("Creatinine").alias("test_name"),
+            F.bround(normal(uniform(seed, "cre1", eid, d), uniform(seed, "cre2", eid, d), 1.0, 0.3), 2).alias("result_value"),
+            F.lit(1).alias("k"),
+        ),
+    )
+    return draws.select("patient_id", "encounter_id", date.alias("date"), d, F.inline(tests)).select(
+        "patient_id", "encounter_id", "date", "test_name", "result_value", F.lit("mg/dL").alias("unit"),
+        _row_order(seed, eid, d, F.col("k")).alias("src_ord"),
+    )
+
+
+def synth_vitals(encounters: DataFrame, seed: int = 42) -> DataFrame:
+    """Three vital signs on the admission date of each stay: systolic
+    N(120, 15) and diastolic N(80, 10) pressure truncated to whole mmHg, and
+    BMI N(25, 5) to one decimal."""
+    eid = F.col("encounter_id")
+
+    def draw(name, mean, sd):
+        return normal(uniform(seed, name + "1", eid), uniform(seed, name + "2", eid), mean, sd)
+
+    measures = F.array(
+        F.struct(F.lit("Systolic BP").alias("measure"), draw("sys", 120.0, 15.0).cast("long").cast("double").alias("value"), F.lit("mmHg").alias("unit"), F.lit(0).alias("k")),
+        F.struct(F.lit("Diastolic BP").alias("measure"), draw("dia", 80.0, 10.0).cast("long").cast("double").alias("value"), F.lit("mmHg").alias("unit"), F.lit(1).alias("k")),
+        F.struct(F.lit("BMI").alias("measure"), F.bround(draw("bmi", 25.0, 5.0), 1).alias("value"), F.lit("kg/m2").alias("unit"), F.lit(2).alias("k")),
+    )
+    return encounters.select("patient_id", "encounter_id", F.col("admission_date").alias("date"), F.inline(measures)).select(
+        "patient_id", "encounter_id", "date", "measure", "value", "unit", _row_order(seed, eid, F.col("k")).alias("src_ord")
+    )
+
+
+# -- admission tables -------------------------------------------------------------------------
+
+def synth_adm_patients(keys: DataFrame, key: str = "id", seed: int = 42, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One admission-workflow patient per key row: ``P`` plus the 1-based key
+    zero-padded to four digits, gender, birth date 18 to 90 years before
+    ``as_of``, ethnicity and marital status."""
+    k = F.col(key)
+    now = _date(as_of)
+    youngest = F.add_months(now, -18 * 12)
+    oldest = F.add_months(now, -91 * 12)
+    span = F.datediff(youngest, oldest)
+    return keys.select(
+        F.format_string("P%04d", (k + 1).cast("long")).alias("patient_id"),
+        weighted(uniform(seed, "adm_gender", k), ADM_GENDER_DRAW).alias("gender"),
+        F.date_add(oldest, F.floor(uniform(seed, "adm_dob", k) * span).cast("int") + 1).alias("dob"),
+        uniform_choice(uniform(seed, "ethnicity", k), ETHNICITIES).alias("ethnicity"),
+        uniform_choice(uniform(seed, "marital", k), MARITAL_STATES).alias("marital_status"),
+    )
+
+
+def synth_admissions(adm_patients: DataFrame, seed: int = 42, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Poisson(1) + 1 admissions per patient at uniform times in the five years
+    before ``as_of``, each lasting 1 to 29 days; the death flag is set with
+    chance 0.02 when the discharge location is Expired."""
+    pid = F.col("patient_id")
+    base = adm_patients.select("patient_id", (poisson(uniform(seed, "n_adm", pid), 1.0) + 1).alias("_n"))
+    slots = _explode_slots(base, F.col("_n"))
+    s = F.col("slot")
+    start = F.lit(dt.datetime.combine(as_of.replace(year=as_of.year - 5), dt.time()).isoformat(sep=" ")).cast("timestamp_ntz")
+    seconds = F.lit(int((dt.datetime.combine(as_of, dt.time()) - dt.datetime.combine(as_of.replace(year=as_of.year - 5), dt.time())).total_seconds()))
+    admit = start + F.make_dt_interval(secs=F.floor(uniform(seed, "admittime", pid, s) * seconds).cast("decimal(18,6)"))
+    discharge_location = uniform_choice(uniform(seed, "disch_loc", pid, s), DISCHARGE_LOCATIONS)
+    rows = slots.select(
+        "patient_id",
+        F.concat(F.lit("ADM"), hex_id(F.lit(seed), F.lit("admission"), pid, s, width=16)).alias("admission_id"),
+        admit.alias("admittime"),
+        (admit + F.make_dt_interval(days=uniform_int(uniform(seed, "adm_los", pid, s), 1, 29).cast("int"))).alias("dischtime"),
+        uniform_choice(uniform(seed, "adm_type", pid, s), ADMISSION_TYPES).alias("admission_type"),
+        uniform_choice(uniform(seed, "adm_loc", pid, s), ADMISSION_LOCATIONS).alias("admission_location"),
+        discharge_location.alias("discharge_location"),
+        uniform_choice(uniform(seed, "insurance", pid, s), INSURANCES).alias("insurance"),
+        F.when((discharge_location == "Expired") & (uniform(seed, "expire", pid, s) < 0.02), 1).otherwise(0).cast("long").alias("hospital_expire_flag"),
+        _row_order(seed, pid, s).alias("src_ord"),
+    )
+    return rows
+
+
+def synth_diagnoses(admissions: DataFrame, seed: int = 42) -> DataFrame:
+    """Poisson(2) + 1 codes per admission, drawn with replacement from ten codes."""
+    aid = F.col("admission_id")
+    base = admissions.select("admission_id", (poisson(uniform(seed, "n_diag", aid), 2.0) + 1).alias("_n"))
+    rows = _explode_slots(base, F.col("_n"))
+    s = F.col("slot")
+    return rows.select(
+        "admission_id",
+        uniform_choice(uniform(seed, "diag", aid, s), ADMISSION_DIAGNOSES).alias("diagnosis_code"),
+        _row_order(seed, aid, s).alias("src_ord"),
+    )
+
+
+def synth_lab_results(admissions: DataFrame, seed: int = 42) -> DataFrame:
+    """Poisson(5) + 1 results per admission at uniform times within the stay:
+    item uniform, value normal with the item's mean and deviation, raised to
+    its floor, rounded to two decimals."""
+    aid = F.col("admission_id")
+    base = admissions.select("admission_id", "admittime", "dischtime", (poisson(uniform(seed, "n_lab", aid), 5.0) + 1).alias("_n"))
+    rows = _explode_slots(base, F.col("_n"))
+    s = F.col("slot")
+    items = F.array(
+        *[
+            F.struct(F.lit(n).alias("item_name"), F.lit(m).alias("mean"), F.lit(sd).alias("sd"), F.lit(lo).alias("floor"), F.lit(u).alias("unit"))
+            for n, m, sd, lo, u in LAB_ITEMS
+        ]
+    )
+    item = F.element_at(items, uniform_int(uniform(seed, "item", aid, s), 1, len(LAB_ITEMS)).cast("int"))
+    picked = rows.withColumn("_item", item)
+    value = normal(uniform(seed, "lab1", aid, s), uniform(seed, "lab2", aid, s), F.col("_item.mean"), F.col("_item.sd"))
+    stay_secs = interval_seconds(F.col("dischtime") - F.col("admittime"))
+    chart = F.col("admittime") + F.make_dt_interval(secs=F.floor(uniform(seed, "chart", aid, s) * stay_secs).cast("decimal(18,6)"))
+    return picked.select(
+        "admission_id",
+        F.lower(F.translate(F.col("_item.item_name"), " ", "_")).alias("itemid"),
+        F.col("_item.item_name").alias("item_name"),
+        F.bround(F.greatest(F.col("_item.floor"), value), 2).alias("value"),
+        F.col("_item.unit").alias("value_unit"),
+        chart.alias("charttime"),
+        _row_order(seed, aid, s).alias("src_ord"),
+    )

@@ -1,0 +1,43 @@
+"""Synthetic child tables grown from the given parent tables.
+
+Each query simulates the next table of a workflow for the parents it is
+given (stays for patients, results for stays, admissions for patients, codes
+and results for admissions), so the generated volume follows the input.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clinspark.operators import synth
+from clinspark.plans.common import load
+
+
+def synth_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
+    (patients,) = load(spark, base_dir, "patients")
+    return synth.synth_encounters(patients)
+
+
+def synth_labs(spark: SparkSession, base_dir: str) -> DataFrame:
+    (encounters,) = load(spark, base_dir, "encounters")
+    return synth.synth_labs(encounters)
+
+
+def synth_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
+    (encounters,) = load(spark, base_dir, "encounters")
+    return synth.synth_vitals(encounters)
+
+
+def synth_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    (patients,) = load(spark, base_dir, "adm_patients")
+    return synth.synth_admissions(patients)
+
+
+def synth_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:
+    (admissions,) = load(spark, base_dir, "admissions")
+    return synth.synth_diagnoses(admissions)
+
+
+def synth_lab_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    (admissions,) = load(spark, base_dir, "admissions")
+    return synth.synth_lab_results(admissions)

@@ -1,0 +1,107 @@
+"""Synthetic tables: same rows under any partitioning, keys and ranges as
+specified, and moments close to the stated distributions."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from clinspark.operators import synth
+from clinspark.plans import study
+from clinspark.schemas import RAW
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    keys = spark.range(20000)
+    patients = synth.synth_patients(keys)
+    encounters = synth.synth_encounters(patients)
+    adm_patients = synth.synth_adm_patients(keys)
+    admissions = synth.synth_admissions(adm_patients)
+    return {
+        "patients": patients,
+        "encounters": encounters,
+        "labs": synth.synth_labs(encounters),
+        "vitals": synth.synth_vitals(encounters),
+        "adm_patients": adm_patients,
+        "admissions": admissions,
+        "diagnoses": synth.synth_diagnoses(admissions),
+        "lab_results": synth.synth_lab_results(admissions),
+    }
+
+
+def test_schemas_match_raw_tables(tables):
+    for name, df in tables.items():
+        assert [f.name for f in df.schema.fields] == RAW[name].names, name
+        assert [f.dataType for f in df.schema.fields] == [f.dataType for f in RAW[name].fields], name
+
+
+def test_same_rows_under_any_partitioning(spark):
+    a = synth.synth_encounters(synth.synth_patients(spark.range(500)))
+    b = synth.synth_encounters(synth.synth_patients(spark.range(500).repartition(13)))
+    assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_patient_draws(tables):
+    p = tables["patients"]
+    r = p.agg(
+        F.count_distinct("patient_id").alias("ids"),
+        F.avg((F.col("gender") == "M").cast("double")).alias("m"),
+        F.avg((F.col("race") == "WHITE").cast("double")).alias("white"),
+        F.min("dob").alias("lo"),
+        F.max("dob").alias("hi"),
+    ).first()
+    assert r["ids"] == 20000
+    assert abs(r["m"] - 0.48) < 0.02 and abs(r["white"] - 0.6) < 0.02
+    assert r["hi"] <= dt.date(2025, 1, 1) - dt.timedelta(days=18 * 365)
+    assert r["lo"] >= dt.date(2025, 1, 1) - dt.timedelta(days=90 * 365)
+
+
+def test_encounter_chain(tables):
+    e = tables["encounters"]
+    r = e.agg(
+        F.max("admission_date").alias("last"),
+        F.min(F.datediff("discharge_date", "admission_date")).alias("los_lo"),
+        F.max(F.datediff("discharge_date", "admission_date")).alias("los_hi"),
+        F.count_distinct("encounter_id").alias("ids"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert r["last"] <= dt.date(2025, 1, 1) and (r["los_lo"], r["los_hi"]) == (1, 14)
+    assert r["ids"] == r["n"]
+    assert 1.0 * 20000 < r["n"] < 1.3 * 20000
+
+
+def test_lab_and_vital_moments(tables):
+    labs = tables["labs"].groupBy("test_name").agg(F.avg("result_value").alias("m"), F.stddev("result_value").alias("s"))
+    got = {r["test_name"]: (r["m"], r["s"]) for r in labs.collect()}
+    assert abs(got["Glucose"][0] - 100) < 1 and abs(got["Glucose"][1] - 20) < 1
+    assert abs(got["Creatinine"][0] - 1.0) < 0.02 and abs(got["Creatinine"][1] - 0.3) < 0.02
+    v = tables["vitals"].groupBy("measure").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert len({r["n"] for r in v}) == 1 and len(v) == 3
+
+
+def test_admission_tables(tables):
+    a = tables["admissions"]
+    per_patient = a.groupBy("patient_id").count().agg(F.avg("count")).first()[0]
+    assert abs(per_patient - 2.0) < 0.05
+    stays = a.select(F.datediff("dischtime", "admittime").alias("d")).agg(F.min("d"), F.max("d")).first()
+    assert stays[0] >= 1 and stays[1] <= 29
+    assert a.filter("hospital_expire_flag = 1 and discharge_location <> 'Expired'").count() == 0
+    d = tables["diagnoses"].groupBy("admission_id").count().agg(F.avg("count")).first()[0]
+    assert abs(d - 3.0) < 0.05
+    lab = tables["lab_results"]
+    joined = lab.join(a.select("admission_id", "admittime", "dischtime"), "admission_id")
+    assert joined.filter("charttime < admittime or charttime > dischtime").count() == 0
+    floors = {n: lo for n, _, _, lo, _ in synth.LAB_ITEMS}
+    mins = {r["item_name"]: r["m"] for r in lab.groupBy("item_name").agg(F.min("value").alias("m")).collect()}
+    assert all(mins[n] >= floors[n] for n in mins)
+
+
+def test_study_workflow_runs_on_synthetic_tables(spark, tables, scratch_dir):
+    for name in ("patients", "encounters", "labs", "vitals"):
+        tables[name].write.parquet(f"{scratch_dir}/{name}.parquet")
+    adsl = study.build_adsl(spark, scratch_dir)
+    assert adsl.count() == 20000
+    assert adsl.filter("NHOSP > 3").count() == 0
