@@ -138,3 +138,76 @@ def subject_lab_means(adlb_or_lb: DataFrame, params: tuple[str, ...] = ("CREATIN
     return valued.groupBy("USUBJID").agg(
         *[F.avg(F.when(F.col("_code") == p, F.col("_v"))).alias(p) for p in params]
     )
+
+
+def patient_copies(patients: DataFrame) -> DataFrame:
+    """Rows per raw patient id (a stored id repeats its DM and fact rows)."""
+    return patients.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def adsl_from_raw(
+    dm: DataFrame,
+    patients: DataFrame,
+    encounters: DataFrame,
+    vitals: DataFrame,
+    subject_key,
+    cfg: StudyConfig = DEFAULT_STUDY,
+    missing_dates_first: bool = False,
+    schema=ADSL,
+) -> DataFrame:
+    """ADSL straight from the raw tables, with aggregates only.
+
+    Gives the same rows as building HO and VS and then ADSL: an HO row is an
+    encounter row repeated once per copy of its patient id, so NHOSP is the
+    sum of those copy counts; VSSEQ follows src_ord within a subject, so the
+    first BMI record is the first by (date, src_ord). Every aggregate runs
+    before its join, and no per-subject numbering is needed.
+    """
+    copies = patient_copies(patients)
+    key = subject_key(F.col("patient_id"), cfg.subject_prefix)
+    stays = (
+        encounters.join(copies, "patient_id", "left")
+        .groupBy(key.alias("USUBJID"))
+        .agg(
+            F.sum(F.coalesce(F.col("_copies"), F.lit(1))).alias("NHOSP"),
+            F.bool_or(F.coalesce(F.col("outcome") == cfg.readmitted_term, F.lit(False))).alias("_readm"),
+        )
+    )
+    date = F.col("date")
+    missing = date.isNotNull() if missing_dates_first else date.isNull()
+    bmi = (
+        vitals.filter(F.col("measure") == "BMI")
+        .groupBy(key.alias("USUBJID"))
+        .agg(first_value_by(F.col("value"), missing, date, F.col("src_ord")).alias("BMIBL"))
+    )
+    return conform(
+        dm.join(stays, "USUBJID", "left")
+        .join(bmi, "USUBJID", "left")
+        .withColumns(
+            {
+                "NHOSP": F.coalesce(F.col("NHOSP"), F.lit(0)).cast("long"),
+                "READM_FL": F.when(F.col("_readm"), F.lit("Y")).otherwise(F.lit("N")),
+                "SAFFL": F.lit(cfg.safety_flag),
+                "ITTFL": F.lit(cfg.itt_flag),
+                "TRT01P": F.lit(cfg.treatment),
+                "TRT01A": F.lit(cfg.treatment),
+            }
+        ),
+        schema,
+    )
+
+
+def lab_means_from_raw(labs: DataFrame, subject_key, cfg: StudyConfig = DEFAULT_STUDY, params=("CREATINI", "GLUCOSE")) -> DataFrame:
+    """Mean lab value per subject and parameter code straight from raw labs:
+    the patient join of LB and the ADSL join of ADLB only repeat rows, which
+    leaves means unchanged, and orphans keep their own subject key."""
+    from clinspark.functions import nan_to_null, test_code
+
+    value = nan_to_null(F.col("result_value"))
+    code = test_code(F.col("test_name"))
+    valued = labs.select(
+        subject_key(F.col("patient_id"), cfg.subject_prefix).alias("USUBJID"), code.alias("_code"), value.alias("_v")
+    ).filter(F.col("_v").isNotNull())
+    return valued.groupBy("USUBJID").agg(
+        *[F.avg(F.when(F.col("_code") == p, F.col("_v"))).alias(p) for p in params]
+    )

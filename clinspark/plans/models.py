@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark.functions import length_of_stay_days
+from clinspark.operators import adam, sdtm
 from clinspark.operators import admissions as adm
 from clinspark.operators import metrics
 from clinspark.operators import models as ml
@@ -32,9 +33,10 @@ TEST_FRACTION = 0.3
 
 def _subject_rows(spark, base_dir):
     adsl = study.build_adsl(spark, base_dir)
-    lb = study._lb(spark, base_dir)
+    (labs,) = load(spark, base_dir, "labs")
+    lab_means = adam.lab_means_from_raw(labs, sdtm.subject_id)
     levels = subjects.label_levels(adsl, subjects.ENCODED)
-    return subjects.unfilled_subject_rows(adsl, lb, levels), adsl, levels
+    return subjects.unfilled_subject_rows(adsl, lab_means, levels), adsl, levels
 
 
 def subject_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from clinspark.functions import age_completed_years, age_fractional, subject_id_
 from clinspark.operators import adam, sdtm
 from clinspark.operators.profile import frequency_table, summary_means
 from clinspark.plans.common import load, output_path, store
+from clinspark.schemas import ADSL_FULL
 from clinspark.sources import sorted_table_sink, read_layer
 
 
@@ -43,17 +44,22 @@ def _ho(spark, base_dir, key=sdtm.subject_id):
 
 
 def build_adsl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ADSL from the raw tables, not stored."""
-    return adam.adam_adsl(_dm(spark, base_dir), _ho(spark, base_dir), _vs(spark, base_dir))
+    """ADSL from the raw tables (aggregates only), not stored."""
+    patients, encounters, vitals = load(spark, base_dir, "patients", "encounters", "vitals")
+    return adam.adsl_from_raw(sdtm.sdtm_dm(patients), patients, encounters, vitals, sdtm.subject_id)
 
 
 def build_adsl_full(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The restated ADSL from the raw tables (trimmed subject ids), not stored."""
-    (patients,) = load(spark, base_dir, "patients")
-    return adam.adam_adsl_full(
+    patients, encounters, vitals = load(spark, base_dir, "patients", "encounters", "vitals")
+    return adam.adsl_from_raw(
         sdtm.sdtm_dm_aged(patients, as_of),
-        _ho(spark, base_dir, key=subject_id_joined),
-        _vs(spark, base_dir, key=subject_id_joined),
+        patients,
+        encounters,
+        vitals,
+        subject_id_joined,
+        missing_dates_first=True,
+        schema=ADSL_FULL,
     )
 
 
@@ -153,7 +159,8 @@ def adlb_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subject_lab_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean analysis value per subject for CREATINI and GLUCOSE."""
-    return adam.subject_lab_means(_lb(spark, base_dir))
+    (labs,) = load(spark, base_dir, "labs")
+    return adam.lab_means_from_raw(labs, sdtm.subject_id)
 
 
 def readmission_rate_by_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
