@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinspark.operators.quantiles import exact_quantiles
+
 
 def _bounds(df: DataFrame, x: Column) -> tuple:
     row = df.agg(
@@ -89,20 +91,12 @@ def density_curve(df: DataFrame, column: str, bins: int, points: int = 200) -> D
 
 
 def box_stats(long: DataFrame, group_cols: list[str], value: str = "value") -> DataFrame:
-    """Box-plot statistics per group: n, linear-interpolated quartiles, the
-    whiskers (extreme values within 1.5 IQR of the quartiles) and the number
-    of values outside them."""
+    """Box-plot statistics per group: n, linear-interpolated quartiles (exact,
+    without holding a group's values in one task), the whiskers (extreme
+    values within 1.5 IQR of the quartiles) and the number of values outside
+    them."""
     v = F.col(value).cast("double")
-    quart = long.groupBy(*group_cols).agg(
-        F.count(v).alias("n"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
-    ).select(
-        *group_cols,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    quart = exact_quantiles(long, group_cols, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fenced = long.join(quart, group_cols, "inner")
     low_fence = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     high_fence = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))

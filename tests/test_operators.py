@@ -184,3 +184,28 @@ def test_roc_auc_matches_pair_count(spark):
     expected = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
     got = metrics.roc_auc(spark.createDataFrame(rows, "label bigint, score double"), ranges=8).first()["auc"]
     assert got == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("ranges", [2, 7, 256])
+def test_exact_quantiles_match_interpolation(spark, ranges):
+    import random
+
+    from clinspark.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(11)
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(997)]
+    rows += [("b", 0.0)] * 400 + [("b", rnd.random()) for _ in range(101)]
+    rows += [("c", 5.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    names = [f"q{i}" for i in range(len(probs))]
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", probs, names, ranges=ranges).collect()}
+    assert set(got) == {"a", "b", "c"}
+    for g in ("a", "b", "c"):
+        vs = sorted(x for k, x in rows if k == g and x is not None)
+        assert got[g]["n"] == len(vs)
+        for p, name in zip(probs, names):
+            pos = p * (len(vs) - 1)
+            lo, hi = int(pos // 1), min(int(pos // 1) + 1, len(vs) - 1)
+            want = vs[lo] + (pos - lo) * (vs[hi] - vs[lo])
+            assert got[g][name] == pytest.approx(want), (g, p)
