@@ -211,3 +211,15 @@ def lab_means_from_raw(labs: DataFrame, subject_key, cfg: StudyConfig = DEFAULT_
     return valued.groupBy("USUBJID").agg(
         *[F.avg(F.when(F.col("_code") == p, F.col("_v"))).alias(p) for p in params]
     )
+
+
+def baseline_bmi_raw(vitals: DataFrame, subject_key, cfg: StudyConfig = DEFAULT_STUDY, missing_dates_first: bool = False) -> DataFrame:
+    """BMIBL per subject from raw vitals: value of the first BMI record by
+    date (missing dates last unless ``missing_dates_first``), then src_ord."""
+    date = F.col("date")
+    missing = date.isNotNull() if missing_dates_first else date.isNull()
+    return (
+        vitals.filter(F.col("measure") == "BMI")
+        .groupBy(subject_key(F.col("patient_id"), cfg.subject_prefix).alias("USUBJID"))
+        .agg(first_value_by(F.col("value"), missing, date, F.col("src_ord")).alias("BMIBL"))
+    )

@@ -60,17 +60,20 @@ class AdmissionLevels:
         return cols
 
 
-def current_admissions(admissions: DataFrame) -> DataFrame:
+def current_admissions(admissions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per admission_id: the row with the largest src_ord.
 
     Exact repeats share their src_ord and are the same row. ``max_by`` is
     partially aggregated, so re-sent admissions cost one shuffle of winners.
+    ``columns`` limits the output (and so the columns read) to those named.
     """
-    cols = [c for c in admissions.columns if c != "admission_id"]
+    wanted = list(columns) if columns else list(admissions.columns)
+    out = ["admission_id"] + [c for c in wanted if c != "admission_id"]
+    cols = [c for c in out if c != "admission_id"]
     return (
         admissions.groupBy("admission_id")
         .agg(F.max_by(F.struct(*cols), F.col("src_ord")).alias("_cur"))
-        .select(*[F.col("_cur." + c).alias(c) if c != "admission_id" else F.col(c) for c in admissions.columns])
+        .select(*[F.col("_cur." + c).alias(c) if c != "admission_id" else F.col(c) for c in out])
     )
 
 

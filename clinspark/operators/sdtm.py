@@ -245,3 +245,26 @@ def next_stay_flags(encounters: DataFrame, window_days: int = 30) -> DataFrame:
         .cast("long")
         .alias("readmit_30d"),
     )
+
+
+def stays_per_subject_raw(encounters: DataFrame, patients: DataFrame, cfg: StudyConfig = DEFAULT_STUDY, key: SubjectKey = subject_id) -> DataFrame:
+    """HO rows per subject without building HO: each encounter row counts
+    once per copy of its patient id (once for an orphan)."""
+    copies = patients.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_copies"))
+    per_patient = encounters.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_patient.join(copies, "patient_id", "left")
+        .groupBy(key(F.col("patient_id"), cfg.subject_prefix).alias("USUBJID"))
+        .agg(F.sum(F.col("_n") * F.coalesce(F.col("_copies"), F.lit(1))).alias("n_stays"))
+    )
+
+
+def readmitted_subjects_raw(encounters: DataFrame, cfg: StudyConfig = DEFAULT_STUDY, key: SubjectKey = subject_id) -> DataFrame:
+    """Distinct subjects with a stay whose outcome is exactly the readmission
+    term; the filter reaches the encounters scan and no join is needed (a
+    patient join only repeats rows)."""
+    return (
+        encounters.filter(F.col("outcome") == cfg.readmitted_term)
+        .select(key(F.col("patient_id"), cfg.subject_prefix).alias("USUBJID"))
+        .distinct()
+    )

@@ -194,7 +194,7 @@ def stratified_split(spark: SparkSession, base_dir: str, seed: int = 42) -> Data
 
 def mortality_by_admission_type(spark: SparkSession, base_dir: str) -> DataFrame:
     (admissions,) = load(spark, base_dir, "admissions")
-    cur = adm.current_admissions(admissions)
+    cur = adm.current_admissions(admissions, ["admission_type", "hospital_expire_flag"])
     return cur.groupBy("admission_type").agg(
         F.count(F.lit(1)).alias("admissions"),
         F.count_if(F.col("hospital_expire_flag") == 1).alias("deaths"),
@@ -204,7 +204,7 @@ def mortality_by_admission_type(spark: SparkSession, base_dir: str) -> DataFrame
 def diagnosis_mortality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per normalised code: admissions carrying it and deaths among them."""
     admissions, diagnoses = load(spark, base_dir, "admissions", "diagnoses")
-    cur = adm.current_admissions(admissions).select("admission_id", "hospital_expire_flag")
+    cur = adm.current_admissions(admissions, ["hospital_expire_flag"])
     codes = (
         diagnoses.select("admission_id", F.upper(F.trim(F.col("diagnosis_code"))).alias("diagnosis_code"))
         .filter(F.col("diagnosis_code").isNotNull())
@@ -220,7 +220,7 @@ def lab_results_outside_stay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lab rows charted before admission or after discharge of their current
     admission row, with whole hours outside (negative before)."""
     admissions, labs = load(spark, base_dir, "admissions", "lab_results")
-    cur = adm.current_admissions(admissions).select("admission_id", "admittime", "dischtime")
+    cur = adm.current_admissions(admissions, ["admittime", "dischtime"])
     joined = labs.select("admission_id", "src_ord", "charttime").join(cur, "admission_id")
     before = F.col("charttime") < F.col("admittime")
     after = F.col("dischtime").isNotNull() & (F.col("charttime") > F.col("dischtime"))

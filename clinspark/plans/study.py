@@ -98,12 +98,14 @@ def sdtm_ho(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stays_per_subject(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of HO rows per subject key."""
-    return sdtm.stays_per_subject(_ho(spark, base_dir))
+    encounters, patients = load(spark, base_dir, "encounters", "patients")
+    return sdtm.stays_per_subject_raw(encounters, patients)
 
 
 def readmitted_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subjects with at least one stay whose outcome is exactly READMITTED."""
-    return sdtm.readmitted_subjects(_ho(spark, base_dir))
+    (encounters,) = load(spark, base_dir, "encounters")
+    return sdtm.readmitted_subjects_raw(encounters)
 
 
 def readmission_30day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,8 +116,12 @@ def readmission_30day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baseline_bmi(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Baseline BMI per subject having a BMI record (earliest record's value)."""
-    return adam.baseline_bmi(_vs(spark, base_dir))
+    """Baseline BMI per subject having a BMI record (earliest record's value).
+
+    Computed on raw vitals: VSSEQ follows src_ord within a subject, and the
+    patient join only repeats rows."""
+    (vitals,) = load(spark, base_dir, "vitals")
+    return adam.baseline_bmi_raw(vitals, sdtm.subject_id)
 
 
 def patient_ages(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
