@@ -40,7 +40,7 @@ class StudyConfig:
 
 DEFAULT_STUDY = StudyConfig()
 
-# Reference date for ages in the restated DM and the subject features.
+# The date ages are computed at in the restated DM and the subject features.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 # Upper bound on category levels discovered from data (pivot items, dummy

@@ -1,6 +1,6 @@
 """Date and time expressions: ages, stay length, weekday flags, ISO text.
 
-All of them take an explicit reference date instead of reading the clock, and
+All of them take an explicit as-of date instead of reading the clock, and
 give the same answer in any session time zone (timestamps are TIMESTAMP_NTZ).
 """
 

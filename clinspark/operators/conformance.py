@@ -6,7 +6,7 @@ Three kinds of rule, each reported as one row per violation:
   formats, value consistency) are evaluated together in one pass per dataset;
 * uniqueness rules (one DM row per subject, unique sequence numbers) are
   aggregates over the key;
-* reference rules (every subject in a findings or event domain exists in DM;
+* referential rules (every subject in a findings or event domain exists in DM;
   every ADLB subject has an ADSL row) are anti joins to the distinct keys.
 
 Output columns: dataset, rule, severity, USUBJID, seq, variable, value, message.
@@ -123,7 +123,7 @@ def check_unique(df: DataFrame, dataset: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def check_reference(df: DataFrame, dataset: str, seq: str | None, parent: DataFrame, parent_name: str) -> DataFrame:
+def check_referential(df: DataFrame, dataset: str, seq: str | None, parent: DataFrame, parent_name: str) -> DataFrame:
     """Rows whose subject is missing from the parent dataset."""
     orphans = df.join(parent.select("USUBJID").distinct(), "USUBJID", "left_anti")
     seq_col = F.col(seq).cast("long") if seq else F.lit(None).cast("long")
@@ -218,7 +218,7 @@ def conformance_report(datasets: dict[str, DataFrame]) -> DataFrame:
             check_one_unit_per_code(df, name, testcd, unit),
         ]
         if dm is not None:
-            parts.append(check_reference(df, name, seq, dm, "DM"))
+            parts.append(check_referential(df, name, seq, dm, "DM"))
     ho = datasets.get("HO")
     if ho is not None:
         parts += [
@@ -235,7 +235,7 @@ def conformance_report(datasets: dict[str, DataFrame]) -> DataFrame:
             check_unique(ho, "HO", ["USUBJID", "HOSEQ"]),
         ]
         if dm is not None:
-            parts.append(check_reference(ho, "HO", "HOSEQ", dm, "DM"))
+            parts.append(check_referential(ho, "HO", "HOSEQ", dm, "DM"))
     adsl = datasets.get("ADSL")
     if adsl is not None:
         parts += [
@@ -265,7 +265,7 @@ def conformance_report(datasets: dict[str, DataFrame]) -> DataFrame:
             check_one_name_per_code(adlb, "ADLB", "PARAMCD", "PARAM"),
         ]
         if adsl is not None:
-            parts.append(check_reference(adlb, "ADLB", "LBSEQ", adsl, "ADSL"))
+            parts.append(check_referential(adlb, "ADLB", "LBSEQ", adsl, "ADSL"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the admission-workflow queries
+"""Expected-result SQL (DuckDB dialect) stating what the admission-workflow queries
 return, over views named after the raw tables. The tests compare each query
 with its statement.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest, tabulation, analysis and
+"""Expected-result SQL (DuckDB dialect) for the ingest, tabulation, analysis and
 export jobs, over views named after the raw tables."""
 
 from clinspark.plans.study_sql import _CTE

@@ -113,7 +113,7 @@ def readmission_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _importances(spark, fit: ReadmissionFit) -> DataFrame:
-    return ml.importances(fit.model, list(subjects.SUBJECT_FEATURES))
+    return ml.importances(fit.model, list(subjects.SUBJECT_FEATURES), spark)
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Look up the reference SQL constant of a query by its name.
+"""Look up the expected-result SQL constant of a query by its name.
 
 Each query with a statable result has a ``<NAME>_SQL`` constant beside its
 code (``study_sql``, ``admission_sql``); this maps names to them.
@@ -11,7 +11,7 @@ import importlib
 _MODULES = ("clinspark.plans.study_sql", "clinspark.plans.admission_sql", "clinspark.plans.jobs_sql", "clinspark.plans.streams_sql")
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     const = f"{name.upper()}_SQL"
     for mod_name in _MODULES:
         try:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the incremental
+"""Expected-result SQL (DuckDB dialect) for the final state of the incremental
 queries, over views named after the raw tables."""
 
 from clinspark.plans.admission_sql import _CTE as _ADM_CTE

@@ -54,7 +54,7 @@ def deliver(dst_dir: str, pending: dict[str, list[str]]) -> None:
 
 
 def whole_table_dir(src_dir: str, dst_dir: str, names: list[str]) -> None:
-    """A folder with every listed table as one file, for reference SQL."""
+    """A folder with every listed table as one file, for expected-result SQL."""
     os.makedirs(dst_dir, exist_ok=True)
     for name in names:
         shutil.copy(os.path.join(src_dir, f"{name}.parquet"), os.path.join(dst_dir, f"{name}.parquet"))

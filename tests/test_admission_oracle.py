@@ -1,4 +1,4 @@
-"""Admission-workflow queries against their reference SQL, on the regular
+"""Admission-workflow queries against their expected-result SQL, on the regular
 tables and on the small set with nulls, repeats and duplicated keys."""
 
 from __future__ import annotations
@@ -45,10 +45,10 @@ def _sql(name):
 
 
 @pytest.mark.parametrize("mod,name", NAMES, ids=[n for _, n in NAMES])
-def test_matches_reference_sql(spark, sf001, mod, name):
+def test_matches_expected_sql(spark, sf001, mod, name):
     assert_same_rows(getattr(mod, name)(spark, sf001), _sql(name), sf001)
 
 
 @pytest.mark.parametrize("mod,name", NAMES, ids=[n for _, n in NAMES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, mod, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, mod, name):
     assert_same_rows(getattr(mod, name)(spark, odd_dir), _sql(name), odd_dir)

@@ -1,4 +1,4 @@
-"""Feature-table and model-input queries against their reference SQL."""
+"""Feature-table and model-input queries against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -19,10 +19,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_expected_sql(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, fn, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, fn, sql):
     assert_same_rows(fn(spark, odd_dir), sql, odd_dir)

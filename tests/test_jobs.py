@@ -1,4 +1,4 @@
-"""Ingest, tabulation, analysis and export jobs: results against reference
+"""Ingest, tabulation, analysis and export jobs: results against expected-result
 SQL, stored layers, and reruns that leave the same outputs."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_jobs_match_reference_sql(spark, odd_dir, name, sql):
+def test_jobs_match_expected_sql(spark, odd_dir, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), sql, odd_dir)
 
 

@@ -1,4 +1,4 @@
-"""Study-workflow queries against their reference SQL, on the regular tables
+"""Study-workflow queries against their expected-result SQL, on the regular tables
 and on the small set with nulls, repeats and duplicated keys."""
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_expected_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(study, name)(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same_rows(getattr(study, name)(spark, odd_dir), sql, odd_dir)
