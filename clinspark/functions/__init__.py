@@ -27,6 +27,8 @@ from clinspark.functions.dates import (
     iso_date_part,
     iso_date_text,
     length_of_stay_days,
+    parse_date,
+    parse_timestamp,
     shift_days,
     weekend_flag,
 )
@@ -48,6 +50,8 @@ __all__ = [
     "length_of_stay_days",
     "nan_to_null",
     "padded_id",
+    "parse_date",
+    "parse_timestamp",
     "percent_change",
     "round_half_even",
     "shift_days",

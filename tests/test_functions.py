@@ -99,3 +99,18 @@ def test_item_names(spark):
     assert _one(spark, item_slug(F.col("n")), rows, "n string") == ["white_blood_cell_count"]
     rows = [("lab_mean_white_blood_cell_count",)]
     assert _one(spark, item_label(F.col("n"), "lab_mean_"), rows, "n string") == ["White Blood Cell Count"]
+
+
+def test_parsing_is_strict_and_iso_part_is_lenient(spark):
+    import pytest as _pytest
+
+    from clinspark.functions import iso_date_part, parse_date, parse_timestamp
+
+    ok = _one(spark, parse_date(F.col("s")), [("2020-02-29",)], "s string")
+    assert ok == [dt.date(2020, 2, 29)]
+    ts = _one(spark, parse_timestamp(F.col("s")), [("2020-01-03 09:17:00",)], "s string")
+    assert ts == [dt.datetime(2020, 1, 3, 9, 17)]
+    with _pytest.raises(Exception):
+        _one(spark, parse_date(F.col("s")), [("2020-13-45",)], "s string")
+    lenient = _one(spark, iso_date_part(F.col("s")), [("2020-01-02T10:00",), ("2020",), ("bad",)], "s string")
+    assert lenient == [dt.date(2020, 1, 2), None, None]
