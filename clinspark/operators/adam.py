@@ -223,3 +223,28 @@ def baseline_bmi_raw(vitals: DataFrame, subject_key, cfg: StudyConfig = DEFAULT_
         .groupBy(subject_key(F.col("patient_id"), cfg.subject_prefix).alias("USUBJID"))
         .agg(first_value_by(F.col("value"), missing, date, F.col("src_ord")).alias("BMIBL"))
     )
+
+
+def baseline_flags(adlb: DataFrame) -> DataFrame:
+    """ABLFL: 'Y' on the record each subject's BASE is taken from (the first
+    with a value by date, missing dates last, then LBSEQ), NULL elsewhere.
+
+    The chosen sequence number per (subject, parameter) is a partially
+    aggregated ``min_by``, joined back on its key; no per-subject ordering.
+    """
+    date = F.col("LBDTC")
+    chosen = (
+        adlb.filter(F.col("AVAL").isNotNull())
+        .groupBy("USUBJID", "PARAMCD")
+        .agg(F.min_by(F.col("LBSEQ"), F.struct(date.isNull(), date, F.col("LBSEQ"))).alias("_base_seq"))
+    )
+    flagged = adlb.join(chosen, ["USUBJID", "PARAMCD"], "left")
+    return flagged.select(
+        "USUBJID",
+        "PARAMCD",
+        "LBSEQ",
+        "LBDTC",
+        "AVAL",
+        "BASE",
+        F.when(F.col("LBSEQ") == F.col("_base_seq"), F.lit("Y")).alias("ABLFL"),
+    )

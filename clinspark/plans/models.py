@@ -131,15 +131,25 @@ def top_feature_importances(spark: SparkSession, base_dir: str, k: int = 5) -> D
     )
 
 
+def test_set_report(scored: DataFrame, label: str, score_col: str = "probability") -> DataFrame:
+    """Per-class precision, recall, F1 and support plus the exact ROC AUC of
+    the scores, on one row per class and average."""
+    rows = scored.withColumnRenamed(label, "label")
+    report = metrics.classification_report(rows)
+    auc = metrics.roc_auc(rows, score=score_col).first()["auc"]
+    return report.withColumn("auc", F.lit(auc).cast("double"))
+
+
+def readmission_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readmission forest's precision, recall, F1 and AUC on its test rows."""
+    return test_set_report(fit_readmission(spark, base_dir).scored, "Target")
+
+
 def readmission_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole readmission job: features, split, scaling, weighted forest,
     test-set report (precision, recall, F1, AUC) and importances on disk."""
     fit = fit_readmission(spark, base_dir)
-    scored = fit.scored.withColumnRenamed("Target", "label")
-    report = metrics.classification_report(scored)
-    auc = metrics.roc_auc(scored, score="probability")
-    write_layer(report, output_path(spark, base_dir, "models", "readmission_report"))
-    write_layer(auc, output_path(spark, base_dir, "models", "readmission_auc"))
+    write_layer(test_set_report(fit.scored, "Target"), output_path(spark, base_dir, "models", "readmission_report"))
     imp = _importances(spark, fit)
     csv_sink(imp.orderBy(F.desc("Importance"), "Feature").coalesce(1), output_path(spark, base_dir, "models", "feature_importance"))
     return imp

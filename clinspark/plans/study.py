@@ -163,6 +163,11 @@ def adlb_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return adam.adlb_change_summary(build_adlb(spark, base_dir))
 
 
+def adlb_baseline_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ADLB records with the baseline-record flag ABLFL."""
+    return adam.baseline_flags(build_adlb(spark, base_dir))
+
+
 def subject_lab_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean analysis value per subject for CREATINI and GLUCOSE."""
     (labs,) = load(spark, base_dir, "labs")

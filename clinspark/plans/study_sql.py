@@ -239,3 +239,13 @@ SELECT encounter_id, patient_id, src_ord, next_admission_date,
   CAST(CASE WHEN next_admission_date IS NULL THEN 0 WHEN discharge_date IS NULL THEN NULL
     WHEN next_admission_date - discharge_date BETWEEN 0 AND 30 THEN 1 ELSE 0 END AS BIGINT) AS readmit_30d
 FROM n"""
+
+ADLB_BASELINE_FLAG_SQL = _CTE + """
+, chosen AS (
+  SELECT USUBJID, PARAMCD, LBSEQ AS base_seq FROM (
+    SELECT USUBJID, PARAMCD, LBSEQ, row_number() OVER (
+      PARTITION BY USUBJID, PARAMCD ORDER BY LBDTC IS NULL, LBDTC, LBSEQ) AS rn
+    FROM adlb WHERE AVAL IS NOT NULL) WHERE rn = 1)
+SELECT a.USUBJID, a.PARAMCD, a.LBSEQ, a.LBDTC, a.AVAL, a.BASE,
+  CASE WHEN a.LBSEQ = c.base_seq THEN 'Y' END AS ABLFL
+FROM adlb a LEFT JOIN chosen c ON a.USUBJID = c.USUBJID AND a.PARAMCD = c.PARAMCD"""

@@ -89,3 +89,12 @@ def test_mortality_job_support_is_exact(spark, sf0001):
     assert report == {0: split.get(("test", 0), 0), 1: split.get(("test", 1), 0)}
     scored = models.score_rows(spark, sf0001)
     assert scored.count() == sum(report.values())
+
+
+def test_readmission_test_report(spark, sf0001):
+    rows = {r["class_label"]: r for r in models.readmission_test_report(spark, sf0001).collect()}
+    assert set(rows) == {"0", "1", "macro avg", "weighted avg"}
+    n_test = {r["split"]: r["rows"] for r in models.random_split(spark, sf0001).collect()}["test"]
+    assert rows["0"]["support"] + rows["1"]["support"] == n_test == rows["macro avg"]["support"]
+    auc = rows["0"]["auc"]
+    assert auc is None or 0.0 <= auc <= 1.0

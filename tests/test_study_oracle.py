@@ -30,6 +30,7 @@ CASES = [
     ("sas_adsl_job", study_sql.SAS_ADSL_JOB_SQL),
     ("adsl_implementation_diff", study_sql.ADSL_IMPLEMENTATION_DIFF_SQL),
     ("readmission_30day", study_sql.READMISSION_30DAY_SQL),
+    ("adlb_baseline_flag", study_sql.ADLB_BASELINE_FLAG_SQL),
 ]
 
 
