@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from clinspark.config import DEFAULT_STUDY, MAX_LEVELS
 from clinspark.functions import nan_to_null, subject_id
 from clinspark.operators import admissions as adm
-from clinspark.operators import models as ml
 from clinspark.operators import sdtm
 from clinspark.operators.sequence import sequence_number
 from clinspark.plans.common import load, output_path
@@ -195,7 +194,6 @@ def score_admissions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- ADSL kept current by merging stays and vitals ------------------------------------------
 
-_STATE = "patient_id string, n_enc bigint, readm boolean, bmi struct<missing:boolean,date:date,src_ord:bigint,value:double>"
 
 
 def _stay_and_vital_events(spark, base_dir) -> DataFrame:
@@ -284,11 +282,6 @@ def adsl_merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- admission features kept current --------------------------------------------------------
 
-_EVENT = (
-    "admission_id string, src_ord bigint, kind string, row struct<patient_id:string,admittime:timestamp_ntz,"
-    "dischtime:timestamp_ntz,admission_type:string,admission_location:string,discharge_location:string,"
-    "insurance:string,hospital_expire_flag:bigint>, diagnosis_code string, item_name string, value double"
-)
 
 UPSERT_COLUMNS = (
     "patient_id", "admission_id", "admittime", "dischtime", "hospital_expire_flag", "dob", "age_at_admission",

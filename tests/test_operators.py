@@ -209,3 +209,15 @@ def test_exact_quantiles_match_interpolation(spark, ranges, limit):
             lo, hi = int(pos // 1), min(int(pos // 1) + 1, len(vs) - 1)
             want = vs[lo] + (pos - lo) * (vs[hi] - vs[lo])
             assert got[g][name] == pytest.approx(want), (g, p)
+
+
+def test_pivot_over_adlb_equals_raw_lab_means(spark, odd_dir):
+    from clinspark.operators import sdtm
+    from clinspark.plans import study
+
+    labs = spark.read.parquet(f"{odd_dir}/labs.parquet")
+    from_adlb = {r["USUBJID"]: (r["CREATINI"], r["GLUCOSE"]) for r in adam.subject_lab_means(study.build_adlb(spark, odd_dir)).collect()}
+    from_raw = {r["USUBJID"]: (r["CREATINI"], r["GLUCOSE"]) for r in adam.lab_means_from_raw(labs, sdtm.subject_id).collect()}
+    assert from_adlb.keys() == from_raw.keys()
+    for k, (a, b) in from_adlb.items():
+        assert a == pytest.approx(from_raw[k][0], nan_ok=True) and b == pytest.approx(from_raw[k][1], nan_ok=True)
