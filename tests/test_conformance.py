@@ -14,6 +14,7 @@ def _dm(spark, rows):
 
 
 def test_dm_rules(spark):
+    # Made-up subjects for the test, with deliberately bad codes and dates.
     dm = _dm(
         spark,
         [
@@ -31,6 +32,7 @@ def test_dm_rules(spark):
 
 
 def test_findings_rules(spark):
+    # Made-up lab rows for the test: a shared test code, mixed units, an orphan.
     dm = _dm(spark, [("S-1", "M", "WHITE", "1980-01-02")])
     lb = spark.createDataFrame(
         [

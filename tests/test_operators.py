@@ -17,6 +17,7 @@ D = dt.date
 
 
 def test_adsl_edge_cases(spark):
+    # Made-up subjects A-E for the test, one per edge case of the derivations.
     dm = spark.createDataFrame([(s,) for s in "ABCDE"], "USUBJID string").withColumns(
         {c: F.lit(None).cast("string") for c in ("STUDYID", "SUBJID", "SITEID", "SEX", "RACE", "ARM", "BRTHDTC")}
     ).withColumn("AGE", F.lit(None).cast("long"))
@@ -40,6 +41,7 @@ def test_adsl_edge_cases(spark):
 
 
 def test_lab_baseline_and_change(spark):
+    # One made-up subject for the test, rows in file order.
     lb = spark.createDataFrame(
         [
             ("S", 1, "GLUCOSE", "2020-01-03", 125.0), ("S", 2, "GLUCOSE", "2020-01-01", None),
