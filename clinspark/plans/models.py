@@ -201,20 +201,31 @@ class MortalityData:
     scaling: dict
 
 
+def model_inputs(
+    admissions: DataFrame, patients: DataFrame, lab_means: DataFrame, levels: adm.AdmissionLevels
+) -> DataFrame:
+    """Unscaled model inputs per admission row (times matching patient rows):
+    the numeric features, one zero-filled ``_lab<i>`` mean per lab item and
+    one 0/1 ``_dummy<j>`` per dummy level. The same columns the feature
+    table's maps hold, built without going through the maps."""
+    rows = adm.feature_rows(adm.with_patients(admissions, patients).join(lab_means, "admission_id", "left"))
+    cols = levels.feature_columns()
+    return rows.withColumns(
+        {f"_lab{i}": F.coalesce(F.col(f"_lab{i}"), F.lit(0.0)) for i in range(len(levels.lab_items))}
+    ).withColumns({cols[f"{c}_{lvl}"]: adm.dummy_flag(c, lvl).cast("double") for c, lvl in levels.dummy_levels()})
+
+
 def mortality_rows(spark: SparkSession, base_dir: str, levels: adm.AdmissionLevels | None = None) -> MortalityData:
-    """Wide admission feature rows with numeric features scaled over all rows
-    and dummies as 0/1, checkpointed for fitting."""
-    admissions, patients, diagnoses, labs = load(spark, base_dir, "admissions", "adm_patients", "diagnoses", "lab_results")
+    """Model input rows with numeric features scaled over all rows and
+    dummies as 0/1, checkpointed for fitting."""
+    admissions, patients, labs = load(spark, base_dir, "admissions", "adm_patients", "lab_results")
     if levels is None:
         levels = adm.discover_levels(adm.with_patients(admissions, patients), labs)
-    feats = adm.admission_features(admissions, patients, diagnoses, labs, levels)
-    wide = adm.wide_features(feats, levels)
     cols = levels.feature_columns()
     numeric = [cols[n] for n in [*adm.NUMERIC_FEATURES, *levels.lab_names()]]
-    dummies = [cols[n] for n in levels.dummy_names()]
-    wide = wide.withColumns({d: F.col(d).cast("double") for d in dummies}).checkpoint()
-    scaling = ml.fit_scaling(wide, numeric)
-    rows = ml.apply_scaling(wide, scaling)
+    inputs = model_inputs(admissions, patients, adm.lab_mean_columns(labs, levels.lab_items), levels).checkpoint()
+    scaling = ml.fit_scaling(inputs, numeric)
+    rows = ml.apply_scaling(inputs, scaling)
     names = [*adm.NUMERIC_FEATURES, *levels.lab_names(), *levels.dummy_names()]
     return MortalityData(levels, rows, names, [cols[n] for n in names], scaling)
 
@@ -243,14 +254,7 @@ class FittedMortality:
         """Scaled model inputs for admission rows; ``lab_means`` holds the
         ``_lab<i>`` columns per admission (as from ``lab_mean_columns``). A
         level not seen at fitting sets no dummy."""
-        rows = adm.feature_rows(adm.with_patients(admissions, patients).join(lab_means, "admission_id", "left"))
-        cols = self.levels.feature_columns()
-        rows = rows.withColumns(
-            {f"_lab{i}": F.coalesce(F.col(f"_lab{i}"), F.lit(0.0)) for i in range(len(self.levels.lab_items))}
-        ).withColumns(
-            {cols[f"{c}_{lvl}"]: adm.dummy_flag(c, lvl).cast("double") for c, lvl in self.levels.dummy_levels()}
-        )
-        return ml.apply_scaling(rows, self.scaling)
+        return ml.apply_scaling(model_inputs(admissions, patients, lab_means, self.levels), self.scaling)
 
     def score(self, admissions: DataFrame, patients: DataFrame, lab_means: DataFrame) -> DataFrame:
         return ml.score(self.model, self.features(admissions, patients, lab_means), self.columns)
@@ -310,7 +314,7 @@ class MortalityFit:
 def fit_mortality(spark: SparkSession, base_dir: str) -> MortalityFit:
     """Stratified exact 70/30 split, logistic fit on training rows, scored test rows."""
     data = mortality_rows(spark, base_dir)
-    key_cols = [c for c in data.rows.columns if c not in data.columns and c != "diagnoses_list"]
+    key_cols = [c for c in data.rows.columns if c not in data.columns]
     split = exact_split(data.rows, TEST_FRACTION, SEED, stratum="hospital_expire_flag", key_columns=key_cols).checkpoint()
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
