@@ -268,3 +268,37 @@ def readmitted_subjects_raw(encounters: DataFrame, cfg: StudyConfig = DEFAULT_ST
         .select(key(F.col("patient_id"), cfg.subject_prefix).alias("USUBJID"))
         .distinct()
     )
+
+
+def previous_stay_gaps(encounters: DataFrame) -> DataFrame:
+    """For each distinct stay row, the discharge date of the patient's
+    previous stay (earlier admission date, or the same date with a smaller
+    src_ord) and the days from it to this admission.
+
+    As in :func:`next_stay_flags`, rows are ordered within (patient, day)
+    only; the last stay of each earlier day comes from the distinct
+    (patient, day) summaries.
+    """
+    rows = encounters.distinct()
+    by_day = Window.partitionBy("patient_id", "admission_date").orderBy("src_ord")
+    days = rows.groupBy("patient_id", "admission_date").agg(
+        F.max_by("discharge_date", "src_ord").alias("_last_discharge")
+    )
+    earlier = days.withColumn(
+        "_prev_day_discharge",
+        F.lag("_last_discharge").over(Window.partitionBy("patient_id").orderBy("admission_date")),
+    ).drop("_last_discharge")
+    flagged = (
+        rows.withColumn("_same_day_prev", F.lag("discharge_date").over(by_day))
+        .withColumn("_has_same_day_prev", F.lag("src_ord").over(by_day).isNotNull())
+        .join(earlier, ["patient_id", "admission_date"], "left")
+    )
+    prev = F.when(F.col("_has_same_day_prev"), F.col("_same_day_prev")).otherwise(F.col("_prev_day_discharge"))
+    return flagged.withColumn("previous_discharge_date", prev).select(
+        "encounter_id",
+        "patient_id",
+        "src_ord",
+        "admission_date",
+        "previous_discharge_date",
+        F.datediff(F.col("admission_date"), F.col("previous_discharge_date")).cast("long").alias("days_since_previous"),
+    )

@@ -115,6 +115,12 @@ def readmission_30day(spark: SparkSession, base_dir: str) -> DataFrame:
     return sdtm.next_stay_flags(encounters, 30)
 
 
+def subject_stay_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per distinct stay: the previous stay's discharge and the days since it."""
+    (encounters,) = load(spark, base_dir, "encounters")
+    return sdtm.previous_stay_gaps(encounters)
+
+
 def baseline_bmi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline BMI per subject having a BMI record (earliest record's value).
 

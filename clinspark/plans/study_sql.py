@@ -249,3 +249,14 @@ ADLB_BASELINE_FLAG_SQL = _CTE + """
 SELECT a.USUBJID, a.PARAMCD, a.LBSEQ, a.LBDTC, a.AVAL, a.BASE,
   CASE WHEN a.LBSEQ = c.base_seq THEN 'Y' END AS ABLFL
 FROM adlb a LEFT JOIN chosen c ON a.USUBJID = c.USUBJID AND a.PARAMCD = c.PARAMCD"""
+
+SUBJECT_STAY_TIMELINE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM encounters),
+p AS (
+  SELECT e.encounter_id, e.patient_id, e.src_ord, e.admission_date,
+    (SELECT o.discharge_date FROM e o
+     WHERE o.patient_id = e.patient_id AND (o.admission_date < e.admission_date
+       OR (o.admission_date = e.admission_date AND o.src_ord < e.src_ord))
+     ORDER BY o.admission_date DESC, o.src_ord DESC LIMIT 1) AS previous_discharge_date
+  FROM e)
+SELECT *, CAST(admission_date - previous_discharge_date AS BIGINT) AS days_since_previous FROM p"""

@@ -31,6 +31,7 @@ CASES = [
     ("adsl_implementation_diff", study_sql.ADSL_IMPLEMENTATION_DIFF_SQL),
     ("readmission_30day", study_sql.READMISSION_30DAY_SQL),
     ("adlb_baseline_flag", study_sql.ADLB_BASELINE_FLAG_SQL),
+    ("subject_stay_timeline", study_sql.SUBJECT_STAY_TIMELINE_SQL),
 ]
 
 
