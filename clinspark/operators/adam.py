@@ -84,13 +84,30 @@ def lab_baseline(lb: DataFrame) -> DataFrame:
     )
 
 
-def adam_adlb(lb: DataFrame, adsl: DataFrame, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+def lab_baseline_raw(labs: DataFrame, subject_key, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """BASE per (subject, parameter) straight from raw labs: LBSEQ follows
+    src_ord within a subject and the patient join only repeats rows, so the
+    first valued row by (date, src_ord) carries the same value."""
+    from clinspark.functions import nan_to_null, test_code
+
+    date = F.col("date")
+    return labs.groupBy(
+        subject_key(F.col("patient_id"), cfg.subject_prefix).alias("USUBJID"),
+        test_code(F.col("test_name")).alias("PARAMCD"),
+    ).agg(first_non_null_by(nan_to_null(F.col("result_value")), date.isNull(), date, F.col("src_ord")).alias("BASE"))
+
+
+def adam_adlb(
+    lb: DataFrame, adsl: DataFrame, cfg: StudyConfig = DEFAULT_STUDY, baseline: DataFrame | None = None
+) -> DataFrame:
     """Lab analysis dataset: each LB row once per ADSL row of its subject (once
-    with NULL treatment if none), with AVAL, BASE, CHG and PCHG."""
+    with NULL treatment if none), with AVAL, BASE, CHG and PCHG. ``baseline``
+    (USUBJID, PARAMCD, BASE) may be given when it is cheaper to compute
+    elsewhere; by default it comes from ``lb``."""
     aval = coerce_numeric(F.col("LBSTRESN"))
     treated = lb.join(adsl.select("USUBJID", "TRT01P", "SAFFL"), "USUBJID", "left")
     with_base = treated.withColumn("PARAMCD", F.col("LBTESTCD")).join(
-        lab_baseline(lb), ["USUBJID", "PARAMCD"], "left"
+        lab_baseline(lb) if baseline is None else baseline, ["USUBJID", "PARAMCD"], "left"
     )
     return conform(
         with_base.withColumns(

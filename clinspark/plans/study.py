@@ -64,8 +64,11 @@ def build_adsl_full(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT
 
 
 def build_adlb(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ADLB from the raw tables, not stored."""
-    return adam.adam_adlb(_lb(spark, base_dir), build_adsl(spark, base_dir))
+    """ADLB from the raw tables, not stored (baseline from the raw labs)."""
+    (labs,) = load(spark, base_dir, "labs")
+    return adam.adam_adlb(
+        _lb(spark, base_dir), build_adsl(spark, base_dir), baseline=adam.lab_baseline_raw(labs, sdtm.subject_id)
+    )
 
 
 # -- tabulation domains ------------------------------------------------------------
