@@ -223,3 +223,19 @@ def test_pivot_over_adlb_equals_raw_lab_means(spark, odd_dir):
     assert from_adlb.keys() == from_raw.keys()
     for k, (a, b) in from_adlb.items():
         assert a == pytest.approx(from_raw[k][0], nan_ok=True) and b == pytest.approx(from_raw[k][1], nan_ok=True)
+
+
+def test_adsl_from_domains_equals_adsl_from_raw_tables(spark, odd_dir):
+    from clinspark.functions import subject_id_joined
+    from clinspark.operators import sdtm
+    from clinspark.plans import study
+
+    patients, encounters, vitals = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("patients", "encounters", "vitals"))
+    from_domains = adam.adam_adsl(sdtm.sdtm_dm(patients), sdtm.sdtm_ho(encounters, patients), sdtm.sdtm_vs(vitals, patients))
+    assert sorted(from_domains.collect(), key=repr) == sorted(study.build_adsl(spark, odd_dir).collect(), key=repr)
+    full = adam.adam_adsl_full(
+        sdtm.sdtm_dm_aged(patients),
+        sdtm.sdtm_ho(encounters, patients, key=subject_id_joined),
+        sdtm.sdtm_vs(vitals, patients, key=subject_id_joined),
+    )
+    assert sorted(full.collect(), key=repr) == sorted(study.build_adsl_full(spark, odd_dir).collect(), key=repr)
