@@ -67,18 +67,22 @@ def diagnosis_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- chart tables -------------------------------------------------------------------
 
 def age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty equal-width bins of age at admission over the feature rows, empty bins kept."""
     return dist.histogram(_feature_rows(spark, base_dir), "age_at_admission", 20)
 
 
 def stay_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Thirty equal-width bins of stay length over the feature rows, empty bins kept."""
     return dist.histogram(_feature_rows(spark, base_dir), "length_of_stay_days", 30)
 
 
 def age_density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian kernel density of age at admission on 200 points, scaled to histogram counts."""
     return dist.density_curve(_feature_rows(spark, base_dir), "age_at_admission", 20)
 
 
 def stay_length_density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian kernel density of stay length on 200 points, scaled to histogram counts."""
     return dist.density_curve(_feature_rows(spark, base_dir), "length_of_stay_days", 30)
 
 
@@ -89,6 +93,7 @@ def gender_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def age_stay_joint_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows per (age at admission, stay length, death flag)."""
     rows = _feature_rows(spark, base_dir)
     return rows.groupBy("age_at_admission", "length_of_stay_days", "hospital_expire_flag").agg(
         F.count(F.lit(1)).alias("n")
@@ -96,10 +101,12 @@ def age_stay_joint_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expire_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows per non-NULL in-hospital death flag."""
     return profile.value_counts(_joined(spark, base_dir), "hospital_expire_flag")
 
 
 def weekend_admission_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions, deaths and mean stay length for weekend against weekday admissions."""
     rows = _feature_rows(spark, base_dir)
     return rows.groupBy("is_weekend_admission").agg(
         F.count(F.lit(1)).alias("admissions"),
@@ -193,6 +200,7 @@ def stratified_split(spark: SparkSession, base_dir: str, seed: int = 42) -> Data
 # -- current admissions and outcomes ------------------------------------------------
 
 def mortality_by_admission_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current admissions, deaths and death rate per admission type."""
     (admissions,) = load(spark, base_dir, "admissions")
     cur = adm.current_admissions(admissions, ["admission_type", "hospital_expire_flag"])
     return cur.groupBy("admission_type").agg(
@@ -245,14 +253,17 @@ def _inputs(spark, base_dir):
 
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing cells per table and column of the four admission-workflow inputs."""
     return profile.null_counts(_inputs(spark, base_dir))
 
 
 def admission_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, column count, and per column its position, type and filled cells, for each input."""
     return profile.table_profile(_inputs(spark, base_dir))
 
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """count, mean, deviation, exact quartiles and extremes of the numeric admission and lab columns."""
     admissions, labs = load(spark, base_dir, "admissions", "lab_results")
     return profile.describe_numeric(
         {
@@ -263,11 +274,13 @@ def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """count, distinct values, most frequent value and its count for each text column."""
     patients, admissions = load(spark, base_dir, "adm_patients", "admissions")
     return profile.describe_text({"adm_patients": patients, "admissions": admissions})
 
 
 def head_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five admission rows in file order with their position."""
     (admissions,) = load(spark, base_dir, "admissions")
     return profile.head_rows(admissions)
 

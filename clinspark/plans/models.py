@@ -47,6 +47,7 @@ def subject_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_impute_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows missing each imputed readmission feature and the mean used to fill it."""
     rows, _, _ = _subject_rows(spark, base_dir)
     return subjects.fill_summary(rows)
 
@@ -59,12 +60,14 @@ def label_encode_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readmission_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ADSL rows per readmission Target (1 if READM_FL is 'Y', else 0)."""
     adsl = study.build_adsl(spark, base_dir)
     target = F.when(F.col("READM_FL") == "Y", 1).otherwise(0).cast("long")
     return adsl.groupBy(target.alias("Target")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def balanced_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and balancing weight n / (classes x rows) per readmission Target."""
     return ml.class_weights(subject_features(spark, base_dir), "Target").select("Target", "n_rows", "weight")
 
 
@@ -124,6 +127,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_feature_importances(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k features with the largest forest importance, ranked (ties by name)."""
     imp = _importances(spark, fit_readmission(spark, base_dir))
     order = Window.orderBy(F.desc("Importance"), F.asc("Feature"))
     return imp.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= k).select(
@@ -175,18 +179,22 @@ def _stand_in(spark, base_dir):
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and share of correct predictions of the stand-in admission scores."""
     return metrics.accuracy(_stand_in(spark, base_dir))
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per (actual, predicted) class of the stand-in scores, empty cells as 0."""
     return metrics.confusion_matrix(_stand_in(spark, base_dir))
 
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, with macro and weighted means, of the stand-in scores."""
     return metrics.classification_report(_stand_in(spark, base_dir))
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact ROC AUC of the stand-in scores (ties count half; NULL for one class)."""
     return metrics.roc_auc(_stand_in(spark, base_dir))
 
 
@@ -339,6 +347,7 @@ def fitted_mortality(spark: SparkSession, base_dir: str) -> FittedMortality:
 
 
 def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test rows of the stratified split with the mortality model's probability and prediction."""
     fit = fit_mortality(spark, base_dir)
     return fit.scored.select("admission_id", "hospital_expire_flag", "prediction", "probability")
 

@@ -14,30 +14,36 @@ from clinspark.plans.common import load
 
 
 def synth_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simulated 0-3 chained stays for each given study patient."""
     (patients,) = load(spark, base_dir, "patients")
     return synth.synth_encounters(patients)
 
 
 def synth_labs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simulated glucose and creatinine draws for each given study stay."""
     (encounters,) = load(spark, base_dir, "encounters")
     return synth.synth_labs(encounters)
 
 
 def synth_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simulated blood pressure and BMI on the admission date of each given study stay."""
     (encounters,) = load(spark, base_dir, "encounters")
     return synth.synth_vitals(encounters)
 
 
 def synth_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simulated Poisson(1) + 1 admissions for each given admission-workflow patient."""
     (patients,) = load(spark, base_dir, "adm_patients")
     return synth.synth_admissions(patients)
 
 
 def synth_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simulated Poisson(2) + 1 diagnosis codes for each given admission."""
     (admissions,) = load(spark, base_dir, "admissions")
     return synth.synth_diagnoses(admissions)
 
 
 def synth_lab_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simulated Poisson(5) + 1 lab results within each given admission's stay."""
     (admissions,) = load(spark, base_dir, "admissions")
     return synth.synth_lab_results(admissions)
