@@ -5,14 +5,22 @@ Every query takes ``(spark, base_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.llm.decontamination import contamination
+from clinspark.llm.embedding_dedup import link_vectors
+from clinspark.llm.language_id import fit_language, language_column
+from clinspark.llm.licenses import find_licenses
 from clinspark.llm.pieces import decode_pieces, encode_pieces, read_model
 from clinspark.llm.pii import KINDS, find_pii
 from clinspark.llm.quality import fit_quality, quality_score
 from clinspark.llm.simhash import simhash_groups
+from clinspark.llm.sharding import shard_rows
+from clinspark.llm.warc import read_warc, write_warc
+from clinspark.sources import work_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,3 +81,41 @@ def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", encode_pieces(spark, model).alias("ids"))
     same = F.coalesce("text", F.lit("")) == decode_pieces(spark, model)
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", same.alias("round_trip"))
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to WARC archives, then read each record back."""
+    folder = work_path(spark, "warc", uuid.uuid4().hex)
+    write_warc(_table(spark, base_dir, "pages"), folder)
+    page = lambda field: F.regexp_extract(F.col("fields")[field], "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    return read_warc(spark, folder).where("fields IS NOT NULL").select(
+        page("warc-record-id").alias("page_id"),
+        F.col("fields")["payload-length"].cast("long").alias("payload_bytes"),
+        F.regexp_replace(F.col("fields")["warc-payload-digest"], "^sha1:", "").alias("payload_digest"),
+        F.col("fields")["warc-type"].alias("record_type"),
+        page("warc-refers-to").alias("refers_to"),
+    )
+
+
+def vector_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links between vectors of one label with a cosine of 0.98 or more."""
+    return link_vectors(_table(spark, base_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each document, learned from those outside the held-out fifth."""
+    docs = _table(spark, base_dir, "documents")
+    model = fit_language(docs.where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), language_column(docs, model).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices in each document, with their places in words."""
+    found = find_licenses(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), "notices")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents out to 40 shards with counts at most one apart."""
+    placed = shard_rows(_table(spark, base_dir, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -30,7 +30,7 @@ def plain_spans(text):
 def made_up_texts():
     rng = random.Random(9)
     bits = ["a.b@c.de", "x@y", "@", "a@b.c_d@e.f.g", "1.2.3.4", "256.1.1.1", "001.02.3.0255", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111",
-            "4111111111111112", "+1 (743) 555-3824", "+49 30 1234567", "+1-2", "é🙂", " ", "\n", "12-34", ".", "+", "7", "word", "(", "%", "_"]
+            "4111111111111112", "+1 (743) 555-3824", "+49 30 1234567", "+1-2", "é🙂", " ", "\n", "12-34", ".", "+", "7", "word", "(", "%", "_"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(1, 25))) for _ in range(400)]
     return [*texts, None, "", "1 " * 9_000, "a" * 3_000 + "@", "9" * 9_000, "+1" + " (" * 9_000, "a@b.cc " * 800]
 
