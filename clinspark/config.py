@@ -42,8 +42,3 @@ DEFAULT_STUDY = StudyConfig()
 
 # The date ages are computed at in the restated DM and the subject features.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
-
-# Upper bound on category levels discovered from data (pivot items, dummy
-# levels, label codes). Discovery fails loudly beyond it instead of
-# truncating, the same guard Spark's own pivot applies.
-MAX_LEVELS = 10_000

@@ -3,10 +3,7 @@
 from clinspark.functions.text import (
     code_lookup,
     decimal_text,
-    hex_id,
-    item_label,
-    item_slug,
-    padded_id,
+    title_label,
     subject_id,
     subject_id_joined,
     test_code,
@@ -29,7 +26,6 @@ from clinspark.functions.dates import (
     length_of_stay_days,
     parse_date,
     parse_timestamp,
-    shift_days,
     weekend_flag,
 )
 
@@ -42,19 +38,15 @@ __all__ = [
     "code_lookup",
     "coerce_numeric",
     "decimal_text",
-    "hex_id",
     "iso_date_part",
     "iso_date_text",
-    "item_label",
-    "item_slug",
+    "title_label",
     "length_of_stay_days",
     "nan_to_null",
-    "padded_id",
     "parse_date",
     "parse_timestamp",
     "percent_change",
     "round_half_even",
-    "shift_days",
     "subject_id",
     "subject_id_joined",
     "test_code",

@@ -73,12 +73,6 @@ def weekend_flag(ts: Column) -> Column:
     return F.when(F.weekday(ts).isin(5, 6), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def shift_days(value: Column, days: Column | int) -> Column:
-    """A date moved by a number of days (negative moves back)."""
-    n = days if isinstance(days, Column) else F.lit(days)
-    return F.date_add(value, n.cast("int"))
-
-
 def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date; malformed text fails the query (under ANSI mode) rather
     than becoming NULL. Use :func:`iso_date_part` for a lenient read."""

@@ -54,21 +54,8 @@ def decimal_text(value: Column) -> Column:
     return nan_to_null(value).cast("string")
 
 
-def padded_id(prefix: str, number: Column, width: int) -> Column:
-    """``prefix`` plus the number zero-padded to ``width`` digits; longer numbers stay whole."""
-    return F.format_string(f"{prefix}%0{width}d", number.cast("long"))
-
-
-def hex_id(*parts: Column, width: int = 32) -> Column:
-    """Opaque, repeatable upper-case hex id derived from the given parts."""
-    return F.upper(F.substring(F.md5(F.concat_ws("\u0001", *[p.cast("string") for p in parts])), 1, width))
-
-
-def item_slug(name: Column) -> Column:
-    """Lab item name to item id: blanks become ``_``, then lower case."""
-    return F.lower(F.translate(name, " ", "_"))
-
-
-def item_label(name: Column, prefix: str) -> Column:
-    """Feature name to display label: drop ``prefix``, ``_`` to blank, title case."""
-    return F.initcap(F.translate(F.replace(name, F.lit(prefix), F.lit("")), "_", " "))
+def title_label(name: Column) -> Column:
+    """A name as a label: ``_`` becomes a blank, and every run of letters starts
+    with a capital and goes on in lower case (``free_T4`` gives ``Free T4``)."""
+    runs = F.regexp_extract_all(F.translate(name, "_", " "), F.lit(r"(\p{L}+|\P{L}+)"), F.lit(0))
+    return F.array_join(F.transform(runs, lambda r: F.concat(F.upper(F.left(r, F.lit(1))), F.lower(F.substr(r, F.lit(2))))), "")

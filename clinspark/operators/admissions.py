@@ -3,8 +3,7 @@ lab means per admission, category levels and the admission feature table.
 
 Category levels (lab item names, values of the seven categorical columns)
 shape the output columns. They are discovered once with one distinct-values
-job, checked against :data:`clinspark.config.MAX_LEVELS`, and can be passed
-back in so that scoring reuses the levels seen at fitting.
+job and can be passed back in so that scoring reuses the levels seen at fitting.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.config import MAX_LEVELS
 from clinspark.functions import age_at_admission, length_of_stay_days, weekend_flag
 
 # The categorical columns turned into dummy flags, in output order.
@@ -125,9 +123,7 @@ def discover_levels(joined: DataFrame, lab_results: DataFrame | None = None) ->
     ).select("kv.k", "kv.v")
     if lab_results is not None:
         cats = cats.unionByName(lab_results.select(F.lit(_LAB_ITEM).alias("k"), F.col("item_name").alias("v")))
-    found = cats.filter(F.col("v").isNotNull()).distinct().limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} category levels; pass the levels explicitly")
+    found = cats.filter(F.col("v").isNotNull()).distinct().collect()
     per: dict[str, list[str]] = {}
     for row in found:
         per.setdefault(row["k"], []).append(row["v"])
@@ -164,10 +160,10 @@ def admission_base(
     levels: AdmissionLevels,
 ) -> DataFrame:
     """Admission rows with patient attributes, age, stay length, weekend flag,
-    diagnosis list and one ``_lab<i>`` mean column per lab item."""
+    diagnosis list and the map ``lab_means`` of the items measured."""
     joined = with_patients(admissions, adm_patients)
     lists = diagnosis_lists(diagnoses)
-    labs = lab_mean_columns(lab_results, levels.lab_items)
+    labs = lab_mean_entries(lab_results)
     return feature_rows(
         joined.join(lists, "admission_id", "left").join(labs, "admission_id", "left")
     ).withColumn("diagnoses_list", F.coalesce(F.col("diagnoses_list"), F.array().cast("array<string>")))
@@ -178,11 +174,10 @@ def lab_means_map(levels: AdmissionLevels, zero_fill: bool = True) -> Column:
     (or NULL with ``zero_fill=False``)."""
     if not levels.lab_items:
         return F.create_map().cast("map<string,double>")
-    entries = []
-    for i, item in enumerate(levels.lab_items):
-        v = F.col(f"_lab{i}")
-        entries += [F.lit(LAB_PREFIX + item), F.coalesce(v, F.lit(0.0)) if zero_fill else v]
-    return F.create_map(*entries)
+    measured = F.coalesce(F.col("lab_means"), F.create_map().cast("map<string,double>"))
+    missing = F.array_except(F.lit(levels.lab_names()), F.map_keys(measured))
+    fill = F.array_repeat(F.lit(0.0 if zero_fill else None).cast("double"), F.size(missing))
+    return F.map_concat(measured, F.map_from_arrays(missing, fill))
 
 
 def dummy_flag(column: str, level: str) -> Column:
@@ -194,10 +189,12 @@ def dummies_map(levels: AdmissionLevels) -> Column:
     pairs = levels.dummy_levels()
     if not pairs:
         return F.create_map().cast("map<string,boolean>")
-    entries = []
+    by_column: dict[str, list[str]] = {}
     for c, lvl in pairs:
-        entries += [F.lit(f"{c}_{lvl}"), dummy_flag(c, lvl)]
-    return F.create_map(*entries)
+        by_column.setdefault(c, []).append(lvl)
+    flags = [F.transform(F.lit(lv), lambda x, c=c: F.coalesce(F.col(c) == x, F.lit(False))) for c, lv in by_column.items()]
+    names = [f"{c}_{lvl}" for c, lv in by_column.items() for lvl in lv]
+    return F.map_from_arrays(F.lit(names), F.concat(*flags))
 
 
 FEATURE_KEYS = ("patient_id", "admission_id", "admittime", "dischtime", "hospital_expire_flag", "dob")
@@ -228,17 +225,6 @@ def admission_features(
     )
 
 
-def wide_features(features: DataFrame, levels: AdmissionLevels) -> DataFrame:
-    """The feature table with the lab means (doubles) and dummies (booleans)
-    as plain columns named by :meth:`AdmissionLevels.feature_columns`."""
-    cols = levels.feature_columns()
-    return features.select(
-        *[c for c in features.columns if c not in ("lab_means", "dummies")],
-        *[F.col("lab_means")[n].alias(cols[n]) for n in levels.lab_names()],
-        *[F.col("dummies")[n].alias(cols[n]) for n in levels.dummy_names()],
-    )
-
-
 def one_hot_summary(joined: DataFrame, levels: AdmissionLevels) -> DataFrame:
     """Per dummy column: its source column, level, name and rows set to true;
     one aggregate pass."""

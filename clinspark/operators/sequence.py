@@ -31,24 +31,15 @@ def sequence_number(
     Rows that tie on ``order`` get distinct consecutive numbers in an
     unspecified order; they are expected to be exact copies.
     """
-    rng = "_seq_range"
-    ranged = df.withColumn(rng, F.floor(F.col(order) / F.lit(range_width)))
-    counts = ranged.groupBy(key, rng).agg(F.count(F.lit(1)).alias("_seq_n"))
-    running = Window.partitionBy(key).orderBy(rng)
-    offsets = counts.select(
-        F.col(key).alias("_seq_key"),
-        F.col(rng).alias("_seq_rng"),
-        (F.sum("_seq_n").over(running) - F.col("_seq_n")).alias("_seq_offset"),
-    )
-    joined = ranged.join(
-        offsets,
-        F.col(key).eqNullSafe(F.col("_seq_key")) & (F.col(rng) == F.col("_seq_rng")),
-        "inner",
-    )
-    within = Window.partitionBy(key, rng).orderBy(order)
-    return joined.withColumn(out, F.col("_seq_offset") + F.row_number().over(within)).drop(
-        rng, "_seq_key", "_seq_rng", "_seq_offset"
-    )
+    # Never null and plainly equal, so that join and window share one shuffle.
+    parts = ["_seq_key", "_seq_range"]
+    ranged = df.withColumns({parts[0]: F.concat_ws("", F.lit("k"), F.col(key).cast("string")), parts[1]: F.floor(F.col(order) / F.lit(range_width))})
+    counts = ranged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_seq_n"))
+    running = Window.partitionBy(parts[0]).orderBy(parts[1])
+    offsets = counts.select(*parts, (F.sum("_seq_n").over(running) - F.col("_seq_n")).alias("_seq_offset"))
+    within = Window.partitionBy(*parts).orderBy(order)
+    numbered = ranged.join(offsets, parts).withColumn(out, F.col("_seq_offset") + F.row_number().over(within))
+    return numbered.select(*df.columns, out)
 
 
 def first_value_by(value: Column, *order: Column) -> Column:

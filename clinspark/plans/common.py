@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -16,9 +17,12 @@ def load(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
 
 def dataset_tag(base_dir: str) -> str:
     """A folder name for outputs derived from one input folder, so that runs
-    over different inputs never overwrite each other."""
-    name = os.path.basename(os.path.normpath(base_dir)) or "data"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
+    over different inputs never overwrite each other. A hash of the whole path
+    tells folders of the same name apart."""
+    path = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    path = path.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(path)) or "data"
+    return f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def output_path(spark: SparkSession, base_dir: str, layer: str, name: str, root: str | None = None) -> str:

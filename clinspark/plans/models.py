@@ -105,7 +105,7 @@ def fit_readmission(spark: SparkSession, base_dir: str, max_depth: int = 10) ->
 
     train_s = ml.with_class_weights(prepared(train), "Target")
     model = ml.fit_forest(train_s, feats, "Target", max_depth=max_depth, seed=SEED)
-    scored = ml.score(model, prepared(test), feats)
+    scored = ml.score(model, prepared(test), feats).select(*test.columns, "prediction", "probability").checkpoint()
     return ReadmissionFit(model, scaling, train, test, scored)
 
 
@@ -327,7 +327,7 @@ def fit_mortality(spark: SparkSession, base_dir: str) -> MortalityFit:
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     model = ml.fit_logistic(train, data.columns, "hospital_expire_flag", train.count())
-    scored = ml.score(model, test, data.columns)
+    scored = ml.score(model, test, data.columns).select(*test.columns, "prediction", "probability").checkpoint()
     return MortalityFit(data, model, test, scored)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinspark.config import DEFAULT_STUDY, MAX_LEVELS
+from clinspark.config import DEFAULT_STUDY
 from clinspark.functions import nan_to_null, subject_id
 from clinspark.operators import admissions as adm
 from clinspark.operators import sdtm
@@ -372,9 +372,7 @@ def admission_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
     run_available(_admission_events(spark, base_dir), ckpt, each)
     stored = features.read()
-    items = [r[0] for r in lab_state.read().select("item_name").distinct().limit(MAX_LEVELS + 1).collect()]
-    if len(items) > MAX_LEVELS:
-        raise ValueError("too many lab items")
+    items = [r[0] for r in lab_state.read().select("item_name").distinct().collect()]
     full = (
         F.create_map(*[x for it in sorted(items) for x in (F.lit(adm.LAB_PREFIX + it), F.coalesce(F.col("lab_means")[adm.LAB_PREFIX + it], F.lit(0.0)))])
         if items

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Fields may hold line breaks, so a file is read by one task.
+ROWS_PER_FILE = 1_000_000
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header and a declared schema; empty fields are NULL."""
     return (
@@ -18,6 +22,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("nanValue", "NaN")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -28,12 +34,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def csv_sink(df: DataFrame, path: str) -> None:
     """Replace ``path`` with the rows of ``df`` as CSV parts with headers.
 
-    NULL is written as an empty field and an empty string as ``""`` so that
-    the two stay apart on read-back. Leading and trailing blanks are kept
+    NULL is written as an empty field and an empty string as ``""``; both read
+    back as NULL. Quotes inside a field are doubled. Leading and trailing blanks are kept
     (the writer would trim them by default), since ``'M '`` is not ``'M'``.
     """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .option("escape", '"')
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

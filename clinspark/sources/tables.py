@@ -32,11 +32,11 @@ def stream_table(
 ) -> DataFrame:
     """Read a raw table as a file stream.
 
-    The folder is watched for files named like the table (``<name>.parquet``
-    itself, or parts added under that name), so new deliveries become new
-    micro-batches.
+    The folder is watched for files and folders named like the table
+    (``<name>.parquet`` itself, its parts, or more beside it), so new deliveries
+    become new micro-batches.
     """
-    reader = spark.readStream.schema(RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(RAW[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")

@@ -12,10 +12,8 @@ from clinspark.functions import (
     age_completed_years,
     coerce_numeric,
     decimal_text,
-    item_label,
-    item_slug,
+    title_label,
     length_of_stay_days,
-    padded_id,
     percent_change,
     subject_id_joined,
     weekend_flag,
@@ -33,10 +31,6 @@ def test_test_code_collides_on_eight_characters(spark):
     assert got == ["CREATINI", "CREATINI", "GLUCOSE"]
 
 
-def test_padded_id_keeps_long_numbers(spark):
-    assert _one(spark, padded_id("P", F.col("n"), 4), [(7,), (12345,)], "n bigint") == ["P0007", "P12345"]
-
-
 def test_vital_code_lookup_is_exact(spark):
     rows = [("Systolic BP",), ("Pulse",), ("bmi",), ("BMI",)]
     assert _one(spark, code_lookup(F.col("m"), VITAL_CODES), rows, "m string") == ["SYSBP", None, None, "BMI"]
@@ -94,11 +88,9 @@ def test_joined_subject_id_trims(spark):
     assert got == ["EHR-001-ABC", "EHR-001-ABC", "EHR-001"]
 
 
-def test_item_names(spark):
-    rows = [("White Blood Cell Count",)]
-    assert _one(spark, item_slug(F.col("n")), rows, "n string") == ["white_blood_cell_count"]
-    rows = [("lab_mean_white_blood_cell_count",)]
-    assert _one(spark, item_label(F.col("n"), "lab_mean_"), rows, "n string") == ["White Blood Cell Count"]
+def test_labels_start_every_run_of_letters_with_a_capital(spark):
+    rows = [("white_blood_cell_count",), ("free_T4 (repeat)",), ("sodium",), ("",), (None,)]
+    assert _one(spark, title_label(F.col("n")), rows, "n string") == ["White Blood Cell Count", "Free T4 (Repeat)", "Sodium", "", None]
 
 
 def test_parsing_is_strict_and_iso_part_is_lenient(spark):

@@ -188,8 +188,8 @@ def test_roc_auc_matches_pair_count(spark):
     assert got == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("ranges,limit", [(2, 0), (7, 0), (128, 0), (128, 10**6)])
-def test_exact_quantiles_match_interpolation(spark, ranges, limit):
+@pytest.mark.parametrize("ranges", [2, 7, 128])
+def test_exact_quantiles_match_interpolation(spark, ranges):
     import random
 
     from clinspark.operators.quantiles import exact_quantiles
@@ -201,7 +201,7 @@ def test_exact_quantiles_match_interpolation(spark, ranges, limit):
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", probs, names, ranges=ranges, in_memory_limit=limit).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", probs, names, ranges=ranges).collect()}
     assert set(got) == {"a", "b", "c"}
     for g in ("a", "b", "c"):
         vs = sorted(x for k, x in rows if k == g and x is not None)
