@@ -192,9 +192,12 @@ def dummies_map(levels: AdmissionLevels) -> Column:
     by_column: dict[str, list[str]] = {}
     for c, lvl in pairs:
         by_column.setdefault(c, []).append(lvl)
-    flags = [F.transform(F.lit(lv), lambda x, c=c: F.coalesce(F.col(c) == x, F.lit(False))) for c, lv in by_column.items()]
+
+    def flags(column: str, levels: list[str]) -> Column:
+        return F.transform(F.lit(levels), lambda level: F.coalesce(F.col(column) == level, F.lit(False)))
+
     names = [f"{c}_{lvl}" for c, lv in by_column.items() for lvl in lv]
-    return F.map_from_arrays(F.lit(names), F.concat(*flags))
+    return F.map_from_arrays(F.lit(names), F.concat(*(flags(c, lv) for c, lv in by_column.items())))
 
 
 FEATURE_KEYS = ("patient_id", "admission_id", "admittime", "dischtime", "hospital_expire_flag", "dob")

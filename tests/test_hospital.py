@@ -51,3 +51,14 @@ def test_pairs_count_admissions_once(spark):
     rows = [("1", "i10"), ("1", " I10 "), ("1", "E11"), ("2", "I10"), ("2", "E11"), ("3", "I10"), ("4", "R51"), ("5", None)]
     got = hospital.pairs_of_codes(spark.createDataFrame(rows, "admission_id string, diagnosis_code string")).collect()
     assert [tuple(r) for r in got] == [("E11", "I10", 2, pytest.approx(2 * 4 / (2 * 3)))]
+
+
+def test_features_with_more_than_ten_thousand_lab_items(spark):
+    from clinspark.operators.admissions import AdmissionLevels, lab_means_map
+
+    items = tuple(f"item {i:05d}" for i in range(12_000))
+    levels = AdmissionLevels(lab_items=items, categories={})
+    df = spark.createDataFrame([({"lab_mean_item 00007": 2.5},), (None,)], "lab_means map<string,double>")
+    got = [r.m for r in df.select(lab_means_map(levels).alias("m")).collect()]
+    assert [len(m) for m in got] == [12_000, 12_000]
+    assert got[0]["lab_mean_item 00007"] == 2.5 and got[1]["lab_mean_item 00007"] == 0.0
