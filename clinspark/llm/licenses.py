@@ -1,11 +1,12 @@
 """License notices in documents, found by MinHash over overlapping windows.
 
-Every notice becomes word shingles. A window as long as a notice slides over
-the document word by word; its minimum hashes, two to a band, are looked up in
-an index of the notices. With eight bands, a window that shares nine tenths of
-its shingles with a notice is retrieved with a probability above 0.999, and one
-that holds four fifths of the notice with about 0.99. Exact shingle containment
-then decides.
+Every notice becomes word shingles, and its windows of 1, 2, 4 or 8 shingles are
+indexed by minimum hashes, two to a band. Windows of the same lengths slide over
+the document word by word and are looked up. A changed word breaks five
+shingles, so a notice of which four fifths are left nearly always has an intact
+window, which is retrieved for certain; with eight bands, a window that shares
+only three quarters of its shingles still is with a probability above 0.99.
+Exact shingle containment then decides.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from clinspark.llm.decontamination import normalised
 SHINGLE = 5  # words; a shorter notice is one shingle
 CONTAINED = 0.8  # share of a notice's shingles that a document must hold
 BANDS = 8  # of two minimum hashes each
-LONGEST = 16  # shingles in a window; longer notices are indexed in parts
+WINDOWS = (1, 2, 4, 8)  # shingles; a notice takes the longest that fits
 _BLOCK = 1 << 16  # words handled at once
 _BITS = 18
 
@@ -75,17 +76,24 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return _mixed(total)
 
 
-def _bands(shingles: np.ndarray, window: int) -> np.ndarray:
-    """Band keys of every window of ``window`` shingles: bands x windows."""
-    rng, lows = np.random.default_rng(21), []
-    count = len(shingles) - window + 1
-    for factor in rng.integers(1, 2**63, 2 * BANDS, dtype=np.uint64):
-        low, held = shingles * (factor | np.uint64(1)), 1
-        while held < window:  # minima over twice as many shingles, up to the window
-            step = min(held, window - held)
-            low, held = np.minimum(low[:-step], low[step:]), held + step
-        lows.append(low[:count])
-    return np.stack([_mixed(a + (b >> np.uint64(1))) for a, b in zip(lows[::2], lows[1::2], strict=True)])
+def _bands(shingles: np.ndarray, windows: list[int]) -> dict[int, np.ndarray]:
+    """Band keys by window length: bands x windows that start at each shingle.
+
+    A window of one shingle needs one band, since all its minima say the same.
+    """
+    rng = np.random.default_rng(21)
+    factors = rng.integers(1, 2**63, 2 * BANDS, dtype=np.uint64) | np.uint64(1)
+    keys: dict[int, list[np.ndarray]] = {w: [] for w in windows if w <= len(shingles)}
+    for a, b in zip(factors[::2], factors[1::2], strict=True):
+        low, other, held = shingles * a, shingles * b, 1
+        while True:
+            if held in keys and (held > 1 or not keys[held]):
+                keys[held].append((low ^ (other >> np.uint64(17))) * np.uint64(0xD6E8FEB86659FD93))
+            if held >= max(keys, default=0):
+                break
+            low, other = np.minimum(low[:-held], low[held:]), np.minimum(other[:-held], other[held:])
+            held *= 2
+    return {w: np.stack(k) for w, k in keys.items()}
 
 
 class NoticeIndex:
@@ -101,8 +109,8 @@ class NoticeIndex:
             size = min(SHINGLE, len(words))
             parts = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
             shingles = _shingles(word_hashes(b" ".join(words)), size)
-            window = min(LONGEST, len(shingles))
-            keys = _bands(shingles, window)
+            window = max(w for w in WINDOWS if w <= len(shingles))
+            keys = _bands(shingles, [window])[window]
             for at in range(keys.shape[1]):
                 for key in keys[:, at].tolist():
                     self.index.setdefault((size, window), {}).setdefault(key, set()).add((len(self.notices), at))
@@ -116,19 +124,20 @@ class NoticeIndex:
         """Notices in a text: license, first word, end, share of shingles held."""
         flat = normalised(text)
         words, hashes, found = None, word_hashes(flat), {}
-        for (size, window), index in self.index.items():
-            reach = size + window - 1
-            for first in range(0, max(1, len(hashes) - reach + 1), _BLOCK):
-                part = hashes[first : first + _BLOCK + reach - 1]
-                if len(part) < reach:
-                    continue
-                keys = _bands(_shingles(part, size), window)
-                for band, at in np.argwhere(self.seen[size, window][keys >> np.uint64(64 - _BITS)]).tolist():
-                    for notice, offset in index.get(int(keys[band, at]), ()):
-                        words = words or flat.split()
-                        span = self._contained(words, notice, first + at - offset)
-                        if span:
-                            found[self.notices[notice][0], span[0]] = max(span, found.get((self.notices[notice][0], span[0]), span), key=lambda s: (s[2], s[1]))
+        for size in {size for size, _ in self.index}:
+            windows = [w for s, w in self.index if s == size]
+            reach = size + max(windows) - 1
+            for first in range(0, len(hashes) - size + 1, _BLOCK):
+                shingles = _shingles(hashes[first : first + _BLOCK + reach - 1], size)
+                for window, keys in _bands(shingles, windows).items():
+                    index = self.index[size, window]
+                    for band, at in np.argwhere(self.seen[size, window][keys >> np.uint64(64 - _BITS)]).tolist():
+                        for notice, offset in index.get(int(keys[band, at]), ()):
+                            words = words or flat.split()
+                            span = self._contained(words, notice, first + at - offset)
+                            if span:
+                                key = (self.notices[notice][0], span[0])
+                                found[key] = max(span, found.get(key, span), key=lambda s: (s[2], s[1]))
         return _apart(sorted((a, b, name, share) for (name, a), (_, b, share) in found.items()))
 
     def _contained(self, words: list[bytes], notice: int, near: int) -> tuple[int, int, float] | None:
