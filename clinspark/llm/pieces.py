@@ -8,8 +8,9 @@ For unigram models the best path has the highest sum of piece scores. For BPE
 models a path survives if each two neighbouring pieces are what merging their
 joint text gives, which leaves the same pieces as merging the whole text.
 
-No piece crosses from a character to a following blank, so all paths meet in
-front of each word, and words already seen come from a bounded memory.
+No piece crosses from a character to a following blank, or between Latin letters
+and other characters, so all paths meet at both ends of each word, and words already
+seen come from a bounded memory.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-MEMORY = 250_000  # words that a Python worker remembers, twice
+MEMORY = 120_000  # words that a Python worker remembers, twice
 REMEMBERED = 64  # longest word kept in memory, in characters
-_WORDS = re.compile(" *[^ ]+| +")
+_LATIN = "a-zA-ZÀ-ɏ"
+_WORDS = re.compile(f" *[{_LATIN}]+| *[^{_LATIN} ]+| +")
+_CROSSING = re.compile(f"[^ ] |[{_LATIN}][^{_LATIN} ]|[^{_LATIN} ][{_LATIN}]")
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def read_model(path: str | None = None) -> PieceModel:
     if any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in proto.pieces):
         raise ValueError("user-defined and unused pieces are not supported")
     normal = {p.piece.replace(BLANK, " "): i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
-    if any(re.search("[^ ] ", p) for p in normal):
+    if any(map(_CROSSING.search, normal)):
         raise ValueError("pieces that cross from a word to the next are not supported")
     surfaces = [
         bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE else p.piece.replace(BLANK, " ").encode() if p.type == kinds.NORMAL else b""
@@ -252,11 +255,20 @@ def decode_ids(model: PieceModel, ids: list[int]) -> str:
 
 def encode_pieces(spark: SparkSession, model: PieceModel, text: str = "text") -> Column:
     """Piece ids of a text column as ``array<int>``; empty for null and empty texts."""
+    return encode_checked(spark, model, text)["ids"]
+
+
+def encode_checked(spark: SparkSession, model: PieceModel, text: str = "text") -> Column:
+    """Struct ``ids, round_trip``: piece ids, and whether they decode to the
+    text. A null text counts as an empty one."""
     shared = spark.sparkContext.broadcast(PieceEncoder(model))  # a worker keeps its words from task to task
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t) for t in texts], dtype=object)
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder = shared.value
+        ids = [encoder.encode(t) for t in texts]
+        same = [decode_ids(encoder.model, x.tolist()) == (t or "") for x, t in zip(ids, texts, strict=True)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
 
     return encode.asNondeterministic()(text)
 

@@ -14,7 +14,7 @@ from clinspark.llm.decontamination import contamination
 from clinspark.llm.embedding_dedup import link_vectors
 from clinspark.llm.language_id import fit_language, language_column
 from clinspark.llm.licenses import find_licenses
-from clinspark.llm.pieces import decode_pieces, encode_pieces, read_model
+from clinspark.llm.pieces import encode_checked, read_model
 from clinspark.llm.pii import KINDS, find_pii
 from clinspark.llm.quality import fit_quality, quality_score
 from clinspark.llm.simhash import simhash_groups
@@ -77,10 +77,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of each document, and whether they decode to its text."""
-    model = read_model()
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text", encode_pieces(spark, model).alias("ids"))
-    same = F.coalesce("text", F.lit("")) == decode_pieces(spark, model)
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", same.alias("round_trip"))
+    docs = _table(spark, base_dir, "documents").select("doc_id", encode_checked(spark, read_model()).alias("p"))
+    return docs.select("doc_id", F.size("p.ids").cast("long").alias("n_ids"), "p.ids", "p.round_trip")
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
