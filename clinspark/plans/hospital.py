@@ -73,7 +73,7 @@ def creatinine_rises(lab_results: DataFrame) -> DataFrame:
     history, the next one, so a stay of years is spread over many tasks.
     """
     day = F.datediff(F.to_date("charttime"), F.lit("1970-01-01"))
-    seconds = F.hour("charttime") * 3600 + F.minute("charttime") * 60
+    seconds = (F.hour("charttime") * 3600 + F.minute("charttime") * 60).cast("long")
     time = day * F.lit(86_400_000_000) + (seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), "charttime") * 1_000_000)).cast("long")
     results = harmonised(lab_results.distinct(), "item_name", "value", "value_unit").where("test = 'Creatinine' AND standard_value IS NOT NULL")
     timed = results.select("src_ord", "admission_id", "charttime", F.col("standard_value").alias("value"), time.alias("t"))

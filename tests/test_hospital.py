@@ -40,7 +40,7 @@ def test_census_counts_each_night(spark):
 
 
 def test_creatinine_rises_within_48_hours(spark):
-    values = [(at(1), 1.0), (at(3), 1.3), (at(3), 1.0), (at(5, 0, 1), 1.6), (at(9), 5.0), (at(10), None)]
+    values = [(at(1, 23, 59), 1.0), (at(3, 23, 59), 1.3), (at(3, 23, 59), 1.0), (at(6), 1.6), (at(9), 5.0), (at(10), None)]
     rows = [("a", "Creatinine", v, "mg/dL", t, i) for i, (t, v) in enumerate(values)]
     df = spark.createDataFrame([*rows, rows[1]], "admission_id string, item_name string, value double, value_unit string, charttime timestamp_ntz, src_ord long")
     got = sorted((r.src_ord, r.lowest_48h, r.rise) for r in hospital.creatinine_rises(df).collect())
