@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 MEMORY = 120_000  # words that a Python worker remembers, twice
 REMEMBERED = 64  # longest word kept in memory, in characters
+HEAD = 5  # first characters of a word whose boundaries are remembered
 _LATIN = "a-zA-ZÀ-ɏ"
 _WORDS = re.compile(f" *[{_LATIN}]+| *[^{_LATIN} ]+| +")
 _CROSSING = re.compile(f"[^ ] |[{_LATIN}][^{_LATIN} ]|[^{_LATIN} ][{_LATIN}]")
@@ -101,6 +102,7 @@ class PieceEncoder:
         self.lowest = min(model.scores.values(), default=0.0) - 10.0
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.heads: dict[str, tuple[list[int], list[int], list[float]]] = {}
         self.pairs: dict[int, bool] = {}
         if model.bpe:
             # What a piece is merged from, and when: earlier merges have higher scores.
@@ -141,49 +143,78 @@ class PieceEncoder:
 
     def _stream(self, text: str) -> Iterator[int]:
         """Stream the ids of ``text``, holding no more than an open window."""
-        get, longest, bpe, scores, pairs = self.ends.get, self.longest, self.model.bpe, self.model.scores, self.pairs
-        # By boundary, counted from ``done``: the best path's last piece, its start and score.
-        last, back, total = [self.NONE], [0], [0.0]
-        done, check = 0, 4 * longest
-        for end in range(1, len(text) + 1):
-            size = end - done
-            best, start, score = self.NONE, size - 1, total[-1] + self.lowest  # a character without a piece
-            for at in range(size - 1, -1, -1):
-                i = get(text[done + at : end])
-                if i is None:  # no piece ends like this
+        # By boundary of the window: the best path's last piece, its start and score.
+        last, back, total = self._head(text[:HEAD])
+        done, size, longest = 0, 4 * self.longest, self.longest
+        while done + size < len(text):
+            window = text[done : done + size]
+            self._extend(window, last, back, total)
+            to = self._meeting(back, longest)
+            if to:
+                yield from self._path(window, last, back, to)
+                last, back, total = last[to:], [max(0, b - to) for b in back[to:]], total[to:]
+                done += to
+            size = max(4 * longest if to else 2 * size, len(last) + longest)
+        window = text[done:]
+        self._extend(window, last, back, total)
+        yield from self._path(window, last, back, len(window))
+
+    def _head(self, head: str) -> tuple[list[int], list[int], list[float]]:
+        """The boundaries of a word's first characters, which many words share."""
+        known = self.heads.get(head)
+        if known is None:
+            known = [self.NONE], [0], [0.0]
+            self._extend(head, *known)
+            if len(self.heads) >= MEMORY // 4:
+                self.heads.clear()
+            self.heads[head] = known
+        last, back, total = known
+        return last[:], back[:], total[:]
+
+    def _extend(self, text: str, last: list[int], back: list[int], total: list[float]) -> None:
+        """Find the best path to each boundary of ``text`` that has none yet."""
+        get, scores, pairs = self.ends.get, self.model.scores, self.pairs
+        if self.model.bpe:  # only one piece fits the path before it
+            for end in range(len(last), len(text) + 1):
+                best, start, at = self.NONE, end - 1, end
+                while at:
+                    at -= 1
+                    i = get(text[at:end])
+                    if i is None:  # no piece ends like this
+                        break
+                    if i >= 0:
+                        before = last[at]
+                        if before >= 0:
+                            fits = pairs.get(before << 32 | i)
+                            if not (self._fits(before, i) if fits is None else fits):
+                                continue
+                        best, start = i, at
+                        break
+                last.append(best)
+                back.append(start)
+            return
+        for end in range(len(last), len(text) + 1):
+            best, start, score, at = self.NONE, end - 1, total[-1] + self.lowest, end  # a character without a piece
+            while at:
+                at -= 1
+                piece = text[at:end]
+                i = get(piece)
+                if i is None:
                     break
-                if i < 0:
-                    continue
-                if bpe:  # only one piece fits the path before it
-                    before = last[at]
-                    if before >= 0:
-                        fits = pairs.get(before << 32 | i)
-                        if not (self._fits(before, i) if fits is None else fits):
-                            continue
-                    best, start = i, at
-                    break
-                if total[at] + scores[text[done + at : end]] >= score:
-                    best, start, score = i, at, total[at] + scores[text[done + at : end]]
+                if i >= 0 and total[at] + scores[piece] >= score:
+                    best, start, score = i, at, total[at] + scores[piece]
             last.append(best)
             back.append(start)
             total.append(score)
-            if size >= check:
-                to = self._meeting(back, longest)
-                if to:
-                    yield from self._path(text, done, last, back, to)
-                    last, back, total = last[to:], [max(0, b - to) for b in back[to:]], total[to:]
-                    done += to
-                check = 4 * longest if to else 2 * check
-        yield from self._path(text, done, last, back, len(last) - 1)
-
-    def _path(self, text: str, done: int, last: list[int], back: list[int], at: int) -> list[int]:
+
+    def _path(self, text: str, last: list[int], back: list[int], at: int) -> list[int]:
         """Ids of the best path from the window's start to boundary ``at``."""
         path: list[int] = []
         while at > 0:
             if last[at] >= 0:
                 path.append(last[at])
             elif self.model.byte_ids:
-                path += [self.model.byte_ids[b] for b in reversed(text[done + back[at] : done + at].encode("utf-8", "replace"))]
+                path += [self.model.byte_ids[b] for b in reversed(text[back[at] : at].encode("utf-8", "replace"))]
             else:
                 path.append(self.model.unknown)
             at = back[at]
