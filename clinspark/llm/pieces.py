@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,12 +295,16 @@ def encode_checked(spark: SparkSession, model: PieceModel, text: str = "text") -
     text. A null text counts as an empty one."""
     shared = spark.sparkContext.broadcast(PieceEncoder(model))  # a worker keeps its words from task to task
 
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder = shared.value
-        ids = [encoder.encode(t) for t in texts]
-        same = [decode_ids(encoder.model, x.tolist()) == (t or "") for x, t in zip(ids, texts, strict=True)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        # One text at a time is a Python object; the ids stay flat.
+        encoder, ids, same = shared.value, [np.zeros(0, np.int32)], []
+        for text in (t.as_py() for t in texts):
+            ids.append(encoder.encode(text))
+            same.append(decode_ids(encoder.model, ids[-1].tolist()) == (text or ""))
+        ends = np.cumsum([len(x) for x in ids], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
     return encode.asNondeterministic()(text)
 
