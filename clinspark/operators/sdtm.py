@@ -121,27 +121,38 @@ def sdtm_lb(
     """Laboratory results: LBSEQ in file order per subject, numbers as text and
     as doubles (NaN read as missing), no unit conversion."""
     keyed = _keyed(labs, patients, cfg, key)
-    numbered = sequence_number(keyed, "USUBJID", "src_ord", "LBSEQ")
+    return conform(_lb_columns(sequence_number(keyed, "USUBJID", "src_ord", "LBSEQ"), "LBSEQ", cfg), LB)
+
+
+def unnumbered_lb(labs: DataFrame, patients: DataFrame, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """LB rows that carry ``src_ord`` instead of LBSEQ, so that they can be
+    stored as they arrive; :func:`number_lb` numbers them."""
+    return _lb_columns(_keyed(labs, patients, cfg, subject_id), "src_ord", cfg)
+
+
+def number_lb(rows: DataFrame) -> DataFrame:
+    """LB from the rows of :func:`unnumbered_lb`."""
+    return conform(sequence_number(rows, "USUBJID", "src_ord", "LBSEQ"), LB)
+
+
+def _lb_columns(keyed: DataFrame, order: str, cfg: StudyConfig) -> DataFrame:
     value = nan_to_null(F.col("result_value"))
-    return conform(
-        numbered.select(
-            F.lit(cfg.study_id).alias("STUDYID"),
-            F.lit("LB").alias("DOMAIN"),
-            "USUBJID",
-            "LBSEQ",
-            test_code(F.col("test_name")).alias("LBTESTCD"),
-            F.col("test_name").alias("LBTEST"),
-            F.lit(cfg.lab_category).alias("LBCAT"),
-            decimal_text(value).alias("LBORRES"),
-            F.col("unit").alias("LBORRESU"),
-            decimal_text(value).alias("LBSTRESC"),
-            value.alias("LBSTRESN"),
-            F.col("unit").alias("LBSTRESU"),
-            iso_date_text(F.col("date")).alias("LBDTC"),
-            F.lit(cfg.visit_number).alias("VISITNUM"),
-            F.lit(cfg.visit).alias("VISIT"),
-        ),
-        LB,
+    return keyed.select(
+        F.lit(cfg.study_id).alias("STUDYID"),
+        F.lit("LB").alias("DOMAIN"),
+        "USUBJID",
+        order,
+        test_code(F.col("test_name")).alias("LBTESTCD"),
+        F.col("test_name").alias("LBTEST"),
+        F.lit(cfg.lab_category).alias("LBCAT"),
+        decimal_text(value).alias("LBORRES"),
+        F.col("unit").alias("LBORRESU"),
+        decimal_text(value).alias("LBSTRESC"),
+        value.alias("LBSTRESN"),
+        F.col("unit").alias("LBSTRESU"),
+        iso_date_text(F.col("date")).alias("LBDTC"),
+        F.lit(cfg.visit_number).alias("VISITNUM"),
+        F.lit(cfg.visit).alias("VISIT"),
     )
 
 

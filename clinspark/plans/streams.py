@@ -5,7 +5,8 @@ Each query reads its input table(s) with Structured Streaming (new files in
 the input folder become new micro-batches), processes whatever is available,
 and returns the stored result. Checkpoints and stored tables live under the
 workspace, so running a query again resumes where it stopped: rows already
-merged are neither lost nor counted twice.
+merged are neither lost nor counted twice. All files that wait form one batch,
+and so one merge; ``files_per_batch`` cuts a long backlog into several.
 """
 
 from __future__ import annotations
@@ -15,16 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinspark.config import DEFAULT_STUDY
-from clinspark.functions import nan_to_null, subject_id
 from clinspark.operators import admissions as adm
 from clinspark.operators import sdtm
-from clinspark.operators.sequence import sequence_number
 from clinspark.plans.common import load, output_path
-from clinspark.schemas import ADSL, LB
+from clinspark.schemas import ADSL
 from clinspark.sources import stream_table
 from clinspark.sources.snapshots import BatchLog, SnapshotTable
 from clinspark.streaming.merges import merge_into, replace_keys, upsert_distinct, upsert_latest
-from clinspark.streaming.runner import run_aggregate, run_available
+from clinspark.streaming.runner import run_available
 
 
 def _paths(spark, base_dir, name):
@@ -36,7 +35,7 @@ def _paths(spark, base_dir, name):
 
 # -- upserts by key -----------------------------------------------------------------
 
-def admissions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def admissions_upsert(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge admission deliveries into a table holding, per admission_id, the
     row with the largest src_ord (re-sent and corrected rows replace older ones)."""
     path, ckpt = _paths(spark, base_dir, "admissions_current")
@@ -45,7 +44,7 @@ def admissions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_into(table, batch_id, lambda stored: upsert_latest(stored, batch, "admission_id", "src_ord"))
 
-    run_available(stream_table(spark, base_dir, "admissions", max_files_per_trigger=1), ckpt, each)
+    run_available(stream_table(spark, base_dir, "admissions", files_per_batch), ckpt, each)
     return table.read()
 
 
@@ -66,39 +65,42 @@ def encounters_dedup_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_distinct(spark, encounters, path)
 
 
-# -- streaming aggregates -------------------------------------------------------------
+# -- running aggregates ---------------------------------------------------------------
 
-def lab_daily_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def lab_daily_counts_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running counts of lab results (and missing values) per chart date and
-    item; late rows update their date, none is dropped for lateness."""
-    path, ckpt = _paths(spark, base_dir, "lab_daily_counts")
-    table = SnapshotTable(spark, path)
-    labs = stream_table(spark, base_dir, "lab_results", max_files_per_trigger=1)
-    counts = labs.groupBy(F.to_date("charttime").alias("chart_date"), "itemid").agg(
-        F.count(F.lit(1)).alias("n_results"), F.count_if(F.col("value").isNull()).alias("n_missing")
-    )
+    item; late rows update their date, none is dropped for lateness.
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table, batch_id, lambda stored: replace_keys(stored, batch, ["chart_date", "itemid"]))
+    Each batch appends its own counts, which are added up on reading."""
+    path, ckpt = _paths(spark, base_dir, "lab_daily_counts")
+    keys = [F.to_date("charttime").alias("chart_date"), F.col("itemid")]
+    counts = [F.count(F.lit(1)).alias("n_results"), F.count_if(F.col("value").isNull()).alias("n_missing")]
+    parts = _append_aggregates(spark, stream_table(spark, base_dir, "lab_results", files_per_batch), path, ckpt, keys, counts)
+    return parts.groupBy("chart_date", "itemid").agg(F.sum("n_results").alias("n_results"), F.sum("n_missing").alias("n_missing"))
 
-    run_aggregate(counts, ckpt, each)
-    return table.read()
 
+def admission_lab_means_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Running count and mean of non-NULL values per admission and item name.
 
-def admission_lab_means_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running count and mean of non-NULL values per admission and item name."""
+    Each batch appends its own counts and sums, which are added up on reading."""
     path, ckpt = _paths(spark, base_dir, "admission_lab_means")
-    table = SnapshotTable(spark, path)
-    labs = stream_table(spark, base_dir, "lab_results", max_files_per_trigger=1)
-    means = labs.groupBy("admission_id", "item_name").agg(
-        F.count("value").alias("n_values"), F.avg("value").alias("mean_value")
-    )
+    keys = [F.col("admission_id"), F.col("item_name")]
+    sums = [F.count("value").alias("n_values"), F.sum("value").alias("total")]
+    parts = _append_aggregates(spark, stream_table(spark, base_dir, "lab_results", files_per_batch), path, ckpt, keys, sums)
+    n_values = F.sum("n_values")
+    mean = F.when(n_values > 0, F.sum("total") / n_values)
+    return parts.groupBy("admission_id", "item_name").agg(n_values.alias("n_values"), mean.alias("mean_value"))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table, batch_id, lambda stored: replace_keys(stored, batch, ["admission_id", "item_name"]))
 
-    run_aggregate(means, ckpt, each)
-    return table.read()
+def _append_aggregates(spark, stream, path, ckpt, keys, aggregates) -> DataFrame:
+    """Append the aggregates of every new batch to the log at ``path``; all of the log's rows."""
+    log = BatchLog(spark, path)
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*aggregates)
+
+    run_available(stream, ckpt, lambda batch, batch_id: log.write_once(batch_id, reduced(batch)))
+    return log.read_all(reduced(stream).schema)
 
 
 # -- LB kept current by appends -------------------------------------------------------
@@ -113,74 +115,39 @@ SCORES = T.StructType(
 )
 
 
-def lb_mapped_rows(labs: DataFrame, patients: DataFrame, cfg=DEFAULT_STUDY) -> DataFrame:
-    """Lab rows mapped to LB columns (all but LBSEQ), keeping src_ord."""
-    keyed = sdtm.attach_subject(labs, patients).withColumn("USUBJID", subject_id(F.col("patient_id"), cfg.subject_prefix))
-    value = nan_to_null(F.col("result_value"))
-    return keyed.select(
-        F.lit(cfg.study_id).alias("STUDYID"),
-        F.lit("LB").alias("DOMAIN"),
-        "USUBJID",
-        "src_ord",
-        sdtm.test_code(F.col("test_name")).alias("LBTESTCD"),
-        F.col("test_name").alias("LBTEST"),
-        F.lit(cfg.lab_category).alias("LBCAT"),
-        value.cast("string").alias("LBORRES"),
-        F.col("unit").alias("LBORRESU"),
-        F.lit(None).cast("string").alias("LBORNRLO"),
-        F.lit(None).cast("string").alias("LBORNRHI"),
-        value.cast("string").alias("LBSTRESC"),
-        value.alias("LBSTRESN"),
-        F.col("unit").alias("LBSTRESU"),
-        F.date_format("date", "yyyy-MM-dd").alias("LBDTC"),
-        F.lit(cfg.visit_number).cast("long").alias("VISITNUM"),
-        F.lit(cfg.visit).alias("VISIT"),
-    )
-
-
-def lb_stream_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append newly arrived lab rows to a stored LB, continuing each subject's
-    LBSEQ from the rows already stored (rows arrive in src_ord order)."""
+def lb_stream_append(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append newly arrived lab rows to a stored LB. LBSEQ follows src_ord and
+    is given on reading, so the order in which files arrive doesn't matter."""
     path, ckpt = _paths(spark, base_dir, "LB")
-    out = BatchLog(spark, f"{path}/rows")
-    counters = SnapshotTable(spark, f"{path}/seq")
+    log = BatchLog(spark, path)
     (patients,) = load(spark, base_dir, "patients")
-    stream = lb_mapped_rows(stream_table(spark, base_dir, "labs", max_files_per_trigger=1), patients)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if counters.is_committed(batch_id):
-            return
-        prev = counters.read(counters.latest(before=batch_id))
-        numbered = sequence_number(batch, "USUBJID", "src_ord", "_seq")
-        if prev is not None:
-            numbered = numbered.join(prev.withColumnRenamed("n", "_prev"), "USUBJID", "left")
-        else:
-            numbered = numbered.withColumn("_prev", F.lit(None).cast("long"))
-        rows = numbered.withColumn("LBSEQ", F.coalesce(F.col("_prev"), F.lit(0)) + F.col("_seq"))
-        out.write_once(batch_id, rows.select(*[f.name for f in LB.fields]))
-        added = batch.groupBy("USUBJID").agg(F.count(F.lit(1)).alias("n"))
-        merged = added if prev is None else prev.unionByName(added).groupBy("USUBJID").agg(F.sum("n").alias("n"))
-        counters.commit(merged, batch_id)
-
-    run_available(stream, ckpt, each)
-    return out.read_all(LB)
+    stream = sdtm.unnumbered_lb(stream_table(spark, base_dir, "labs", files_per_batch), patients)
+    run_available(stream, ckpt, lambda batch, batch_id: log.write_once(batch_id, batch))
+    return sdtm.number_lb(log.read_all(stream.schema))
 
 
 # -- scoring with the fitted mortality model ---------------------------------------------
 
-def score_admissions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_admissions_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Score admission rows as they arrive with the mortality model fitted
-    once (levels, scaling and coefficients reused, never refitted)."""
-    from clinspark.plans.models import fitted_mortality
+    once (levels, scaling and coefficients reused, never refitted).
+
+    The first run keeps its own copy of the model, so that all scores of the
+    table come from one model even if a newer one has been fitted since."""
+    from clinspark.plans.models import FittedMortality, fitted_mortality
 
     path, ckpt = _paths(spark, base_dir, "mortality_scores")
     out = BatchLog(spark, path)
-    fitted = fitted_mortality(spark, base_dir)
+    own = f"{path}/model"
+    fitted = FittedMortality.load(spark, own)
+    if fitted is None:
+        fitted = fitted_mortality(spark, base_dir)
+        fitted.save(spark, own)
     patients, labs = load(spark, base_dir, "adm_patients", "lab_results")
     # Rows of one patient id are copies; one of them gives one score per admission row.
     patients = patients.dropDuplicates(["patient_id"])
     lab_static = adm.lab_mean_columns(labs, fitted.levels.lab_items).checkpoint()
-    stream = stream_table(spark, base_dir, "admissions", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "admissions", files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if out.is_committed(batch_id):
@@ -194,10 +161,8 @@ def score_admissions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- ADSL kept current by merging stays and vitals ------------------------------------------
 
-
-
-def _stay_and_vital_events(spark, base_dir) -> DataFrame:
-    enc = stream_table(spark, base_dir, "encounters", max_files_per_trigger=1).select(
+def _stay_and_vital_events(spark, base_dir, files_per_batch) -> DataFrame:
+    enc = stream_table(spark, base_dir, "encounters", files_per_batch).select(
         "patient_id",
         F.lit(1).cast("long").alias("is_stay"),
         (F.col("outcome") == DEFAULT_STUDY.readmitted_term).alias("readm"),
@@ -207,7 +172,7 @@ def _stay_and_vital_events(spark, base_dir) -> DataFrame:
         F.col("date").isNull().alias("missing"), F.col("date").alias("date"), F.col("src_ord").alias("src_ord"),
         F.col("value").alias("value"),
     )
-    vit = stream_table(spark, base_dir, "vitals", max_files_per_trigger=1).select(
+    vit = stream_table(spark, base_dir, "vitals", files_per_batch).select(
         "patient_id",
         F.lit(0).cast("long").alias("is_stay"),
         F.lit(False).alias("readm"),
@@ -251,7 +216,7 @@ def adsl_rows(dm: DataFrame, patients: DataFrame, state: DataFrame, cfg=DEFAULT_
     )
 
 
-def adsl_merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def adsl_merge_upsert(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep a stored ADSL current from arriving encounters and vitals: each
     batch refreshes the subjects it touches and adds subjects new to DM."""
     path, ckpt = _paths(spark, base_dir, "ADSL")
@@ -276,7 +241,7 @@ def adsl_merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
             scope = dm
         stored.commit(replace_keys(previous, adsl_rows(scope, patients, current), ["USUBJID"]), batch_id)
 
-    run_available(_stay_and_vital_events(spark, base_dir), ckpt, each)
+    run_available(_stay_and_vital_events(spark, base_dir, files_per_batch), ckpt, each)
     return stored.read()
 
 
@@ -290,23 +255,23 @@ UPSERT_COLUMNS = (
 )
 
 
-def _admission_events(spark, base_dir) -> DataFrame:
+def _admission_events(spark, base_dir, files_per_batch) -> DataFrame:
     adm_cols = ["patient_id", "admittime", "dischtime", "admission_type", "admission_location",
                 "discharge_location", "insurance", "hospital_expire_flag"]
     none_row = F.lit(None).cast(
         "struct<patient_id:string,admittime:timestamp_ntz,dischtime:timestamp_ntz,admission_type:string,"
         "admission_location:string,discharge_location:string,insurance:string,hospital_expire_flag:bigint>"
     )
-    a = stream_table(spark, base_dir, "admissions", max_files_per_trigger=1).select(
+    a = stream_table(spark, base_dir, "admissions", files_per_batch).select(
         "admission_id", "src_ord", F.lit("A").alias("kind"), F.struct(*adm_cols).alias("row"),
         F.lit(None).cast("string").alias("diagnosis_code"), F.lit(None).cast("string").alias("item_name"),
         F.lit(None).cast("double").alias("value"),
     )
-    d = stream_table(spark, base_dir, "diagnoses", max_files_per_trigger=1).select(
+    d = stream_table(spark, base_dir, "diagnoses", files_per_batch).select(
         "admission_id", "src_ord", F.lit("D").alias("kind"), none_row.alias("row"), "diagnosis_code",
         F.lit(None).cast("string").alias("item_name"), F.lit(None).cast("double").alias("value"),
     )
-    lab = stream_table(spark, base_dir, "lab_results", max_files_per_trigger=1).select(
+    lab = stream_table(spark, base_dir, "lab_results", files_per_batch).select(
         "admission_id", "src_ord", F.lit("L").alias("kind"), none_row.alias("row"),
         F.lit(None).cast("string").alias("diagnosis_code"), "item_name", "value",
     )
@@ -328,7 +293,7 @@ def _feature_rows_for(current: DataFrame, patients: DataFrame, diag_rows: DataFr
     ).select(*UPSERT_COLUMNS)
 
 
-def admission_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def admission_features_upsert(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the admission feature table current: every batch of admissions,
     diagnoses and lab rows replaces the feature rows of the admissions it
     touches. Lab means are stored per measured item and completed with 0 for
@@ -370,7 +335,7 @@ def admission_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
             kept = previous.join(touched, "admission_id", "left_anti").select(*UPSERT_COLUMNS).unionByName(refreshed)
         features.commit(kept, batch_id)
 
-    run_available(_admission_events(spark, base_dir), ckpt, each)
+    run_available(_admission_events(spark, base_dir, files_per_batch), ckpt, each)
     stored = features.read()
     items = [r[0] for r in lab_state.read().select("item_name").distinct().collect()]
     full = (

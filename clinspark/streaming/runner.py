@@ -21,16 +21,3 @@ def run_available(stream: DataFrame, checkpoint: str, each_batch: Callable[[Data
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
-
-
-def run_aggregate(stream: DataFrame, checkpoint: str, each_batch: Callable[[DataFrame, int], None]) -> None:
-    """Like :func:`run_available` for a streaming aggregate in update mode:
-    each batch receives the keys it changed with their running values."""
-    (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )

@@ -10,6 +10,8 @@ import tempfile
 import pytest
 
 from clinspark.plans import models, streams, streams_sql
+from clinspark.plans.common import output_path
+from clinspark.sources.snapshots import SnapshotTable
 from tests.deliveries import deliver, split_delivery
 from tests.oracle import assert_same_rows
 
@@ -39,6 +41,24 @@ def test_split_feed_with_restart_matches_whole_tables(spark, odd_dir, name, part
     assert again.count() == result.count()
 
 
+def test_files_that_wait_are_merged_once(spark, odd_dir):
+    feed = tempfile.mkdtemp(prefix="clinspark-feed-")
+    split_delivery(odd_dir, feed, {"admissions": 20})
+    result = streams.admissions_upsert(spark, feed)
+    assert_same_rows(result, streams_sql.ADMISSIONS_UPSERT_SQL, odd_dir)
+    stored = SnapshotTable(spark, output_path(spark, feed, "incremental", "admissions_current"))
+    assert stored.committed() == [0]
+
+
+def test_lb_numbers_follow_the_source_order_whatever_arrives_first(spark, odd_dir):
+    feed = tempfile.mkdtemp(prefix="clinspark-feed-")
+    split_delivery(odd_dir, feed, {"labs": 4})
+    for k in range(4):  # the last rows arrive first
+        os.utime(os.path.join(feed, f"labs-{k:03d}.parquet"), (1_000_000 - k, 1_000_000 - k))
+    result = streams.lb_stream_append(spark, feed, files_per_batch=1)
+    assert_same_rows(result, streams_sql.LB_STREAM_APPEND_SQL, odd_dir)
+
+
 def test_dedup_load_is_idempotent(spark, odd_dir):
     feed = tempfile.mkdtemp(prefix="clinspark-feed-")
     split_delivery(odd_dir, feed, {})
