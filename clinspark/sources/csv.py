@@ -8,6 +8,7 @@ write missing values as empty fields.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -31,6 +32,32 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read delivered CSV record by record, malformed ones included.
+
+    Adds to the columns of ``schema``:
+
+    - ``status``: ``field_count`` if fields are missing or extra, ``bad_value``
+      if a field doesn't fit its column's type, else ``loaded``;
+    - ``record``: the text as delivered, for records that aren't loaded.
+
+    The fields of a malformed record that could be read keep their values. A
+    header that doesn't name the schema's columns stops the read.
+    """
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+    rows = (
+        spark.read.schema(T.StructType([*schema.fields, T.StructField("record", T.StringType())]))
+        .options(**options, columnNameOfCorruptRecord="record", columnPruning="false")
+        .options(header=True, enforceSchema=False, multiLine=True)
+        .csv(path)
+    )
+    # Read as text, a record fails only by its number of fields.
+    text = ", ".join(f"`{f.name}` string" for f in schema.fields)
+    fields = F.from_csv("record", f"{text}, record string", {**options, "columnNameOfCorruptRecord": "record"})
+    status = F.when(F.col("record").isNull(), "loaded").when(fields["record"].isNull(), "bad_value").otherwise("field_count")
+    return rows.withColumn("status", status)
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Replace ``path`` with the rows of ``df`` as CSV parts with headers.
 
