@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from clinspark.functions import title_label
 from clinspark.operators.admissions import LAB_PREFIX
 from clinspark.operators.units import harmonised
-from clinspark.plans.common import load
+from clinspark.plans.common import load, output_path, store
 
 HOURS_48 = 48 * 3600 * 1_000_000  # microseconds
 LEAST_RISE = 0.3  # mg/dL
 
+# Normal ranges in the standard unit, limits included.
+NORMAL_RANGES = {"Glucose": (70.0, 140.0), "Creatinine": (0.6, 1.3), "Creatinine Clearance": (90.0, 140.0)}
+
 
 def lab_unit_harmonisation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lab results of both workflows in one standard unit per test."""
@@ -109,3 +112,66 @@ def pairs_of_codes(diagnoses: DataFrame) -> DataFrame:
 def diagnosis_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which diagnoses occur together, and how much more often than by chance."""
     return pairs_of_codes(*load(spark, base_dir, "diagnoses"))
+
+
+def range_flags(labs: DataFrame, ranges: dict[str, tuple[float, float]] = NORMAL_RANGES) -> DataFrame:
+    """Distinct dated results of the tests in ``ranges``, with their limits and
+    ``category``: LOW, NORMAL or HIGH. Results without a standard value are left out."""
+    results = harmonised(labs.where("date IS NOT NULL").distinct(), "test_name", "result_value", "unit")
+    low, high = (F.create_map(*(F.lit(x) for t, r in ranges.items() for x in (t, r[i])))[F.col("test")] for i in (0, 1))
+    value = F.col("standard_value")
+    category = F.when(value < F.col("low"), "LOW").when(value > F.col("high"), "HIGH").otherwise("NORMAL")
+    limited = results.where(F.col("test").isin(*ranges) & value.isNotNull()).withColumns({"low": low, "high": high})
+    return limited.select("patient_id", "test", "date", "src_ord", value, "standard_unit", "low", "high", category.alias("category"))
+
+
+def range_shifts(flagged: DataFrame) -> DataFrame:
+    """How many patients went from each first category to each last one, by test.
+
+    The last result must be of a later day than the first; without one the last
+    category is MISSING.
+    """
+    result = F.struct("date", "src_ord", "category")
+    ends = flagged.groupBy("patient_id", "test").agg(F.min(result).alias("a"), F.max(result).alias("b"))
+    last = F.when(F.col("b.date") > F.col("a.date"), F.col("b.category")).otherwise("MISSING")
+    counts = ends.groupBy("test", F.col("a.category").alias("baseline_category"), last.alias("last_category")).agg(F.count("*").alias("patients"))
+    same_start = Window.partitionBy("test", "baseline_category")
+    return counts.withColumn("percent", 100.0 * F.col("patients") / F.sum("patients").over(same_start))
+
+
+def lab_range_shift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every study lab result with its normal range and category, and
+    tabulate how patients moved from their first category to their last."""
+    (labs,) = load(spark, base_dir, "labs")
+    return range_shifts(store(spark, range_flags(labs), output_path(spark, base_dir, "surveillance", "lab_ranges")))
+
+
+def times_to_readmission(encounters: DataFrame) -> DataFrame:
+    """Per patient with a closed stay, the days from the first discharge to the
+    next admission (``readmitted``), or else to the last admission of all."""
+    stays = encounters.where("discharge_date IS NULL OR admission_date IS NULL OR discharge_date >= admission_date").distinct()
+    first = stays.where("discharge_date IS NOT NULL").groupBy("patient_id").agg(F.min(F.struct("admission_date", "src_ord", "discharge_date")).alias("i"))
+    later = (F.col("src_ord") != F.col("i.src_ord")) & (F.col("admission_date") >= F.col("i.discharge_date"))
+    found = stays.join(first, "patient_id").groupBy("patient_id").agg(
+        F.first("i.discharge_date").alias("discharged"), F.min(F.when(later, F.col("admission_date"))).alias("back")
+    )
+    end = stays.select(F.max("admission_date")).scalar()
+    days = F.greatest(F.datediff(F.coalesce("back", end), "discharged"), F.lit(0)).cast("long")
+    return found.select("patient_id", days.alias("days"), F.col("back").isNotNull().alias("readmitted"))
+
+
+def share_not_readmitted(times: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share not readmitted after each number of days."""
+    # One row per number of days: few, whatever the number of patients.
+    daily = times.groupBy("days").agg(F.count("*").alias("n"), F.count_if("readmitted").alias("events"))
+    at_risk = daily.withColumn("at_risk", F.sum("n").over(Window.orderBy(F.desc("days"))))
+    left = F.product(1 - F.col("events") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.withColumn("not_readmitted", left).where("events > 0").select("days", "at_risk", "events", "not_readmitted")
+
+
+def time_to_readmission_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store each patient's time to readmission and estimate the share still at
+    home after each number of days."""
+    (encounters,) = load(spark, base_dir, "encounters")
+    path = output_path(spark, base_dir, "surveillance", "time_to_readmission")
+    return share_not_readmitted(store(spark, times_to_readmission(encounters), path))

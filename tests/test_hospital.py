@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from clinspark.operators.units import harmonised
+from pyspark.sql import functions as F
+
 from clinspark.plans import hospital
 
 
@@ -62,3 +64,40 @@ def test_features_with_more_than_ten_thousand_lab_items(spark):
     got = [r.m for r in df.select(lab_means_map(levels).alias("m")).collect()]
     assert [len(m) for m in got] == [12_000, 12_000]
     assert got[0]["lab_mean_item 00007"] == 2.5 and got[1]["lab_mean_item 00007"] == 0.0
+
+
+def test_shift_from_first_to_last_category(spark):
+    rows = [
+        ("A", "2020-01-01", "Glucose", 69.0, 2),
+        ("A", "2020-01-01", "Glucose", 100.0, 1),  # first of its day
+        ("A", "2020-02-01", "Glucose", 141.0, 3),
+        ("A", "2020-02-01", "Glucose", 141.0, 3),
+        ("B", "2020-01-01", "Glucose", 140.0, 4),
+        ("B", "2020-01-01", "Glucose", 10.0, 5),  # no later day
+        ("C", None, "Glucose", 10.0, 6),
+        ("C", "2020-01-01", "Glucose", None, 7),
+        ("C", "2020-01-01", "Sodium", 1.0, 8),
+    ]
+    labs = spark.createDataFrame(rows, "patient_id string, date string, test_name string, result_value double, src_ord long")
+    labs = labs.withColumns({"date": F.to_date("date"), "unit": F.lit("mg/dL")})
+    got = sorted(map(tuple, hospital.range_shifts(hospital.range_flags(labs)).collect()))
+    assert got == [("Glucose", "NORMAL", "HIGH", 1, 50.0), ("Glucose", "NORMAL", "MISSING", 1, 50.0)]
+
+
+def test_share_not_readmitted(spark):
+    rows = [
+        ("A", "2020-01-01", "2020-01-01", 1),  # a stay of one day isn't its own readmission
+        ("A", "2020-01-03", None, 2),
+        ("B", "2020-01-01", "2020-01-08", 3),
+        ("B", "2020-01-09", "2020-01-02", 4),  # ends before it begins
+        ("C", "2020-01-01", "2020-01-05", 5),
+        ("C", "2020-01-10", None, 6),
+        ("D", "2020-01-02", None, 7),
+    ]
+    stays = spark.createDataFrame(rows, "patient_id string, admission_date string, discharge_date string, src_ord long")
+    stays = stays.withColumns({c: F.to_date(c) for c in ("admission_date", "discharge_date")})
+    times = hospital.times_to_readmission(stays)
+    assert sorted(map(tuple, times.collect())) == [("A", 2, True), ("B", 2, False), ("C", 5, True)]
+    first, last = hospital.share_not_readmitted(times).orderBy("days").collect()
+    assert tuple(first)[:3] == (2, 3, 1) and abs(first.not_readmitted - 2 / 3) < 1e-12
+    assert tuple(last) == (5, 1, 1, 0.0)
