@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -179,7 +180,8 @@ def _covered(ranges: str):
     )
 
 
-def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+def _scanner(docs: DataFrame, automaton: ItemAutomaton):
+    """A column function: the number of words in a text, the ranges hit and their items."""
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     @F.pandas_udf("n_words bigint, ranges array<struct<start: bigint, end: bigint>>, items array<string>")
@@ -191,8 +193,12 @@ def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
             rows.append((len(words), [{"start": a, "end": b} for a, b in _runs(hit)], sorted(items)))
         return pd.DataFrame(rows, columns=["n_words", "ranges", "items"])
 
-    scan = scan.asNondeterministic()  # so that the plan calls it once a row
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), scan("text").alias("found")).select("doc_id", "text_key", "found.*")
+    return scan.asNondeterministic()  # so that the plan calls it once a row
+
+
+def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+    found = _scanner(docs, automaton)("text").alias("found")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), found).select("doc_id", "text_key", "found.*")
 
 
 def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
@@ -205,37 +211,58 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW
 
     Documents that held nothing but such spans go; all others stay, those
     without a hit unchanged. ``n_chars``, where there is one, follows the text.
-    With several blocks of items the text is checkpointed after each.
+    Every block of items is matched with the text as it was, so that the result
+    doesn't depend on how the items fall into blocks.
     """
-    columns = docs.columns
-    for k, automaton in enumerate(automata(items, window, block_words)):
-        docs = _cut(docs.checkpoint() if k else docs, automaton).select(*columns)
-    return docs
+    scans = [_scanner(docs, a) for a in automata(items, window, block_words)]
+    if len(scans) == 1:
+        found = docs.withColumn("_found", scans[0]("text")).withColumn("_ranges", F.col("_found.ranges"))
+    else:
+        rows = _numbered(docs)
+        found = rows.join(_merged(rows, scans).select("_row", F.col("ranges").alias("_ranges")), "_row")
+    return _cut(found).select(*docs.columns)
 
 
-def _cut(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, which the checkpoint fixes."""
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
+def _merged(rows: DataFrame, scans: list) -> DataFrame:
+    """What all scans find in each of the numbered rows."""
+    hits = [rows.select("_row", scan("text").alias("found")).select("_row", "found.*") for scan in scans]
+    return reduce(DataFrame.union, hits).groupBy("_row").agg(
+        F.first("n_words").alias("n_words"),
+        F.flatten(F.collect_list("ranges")).alias("ranges"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+    )
+
+
+def _cut(found: DataFrame) -> DataFrame:
+    """Cut the word ranges ``_ranges``, which may overlap, out of ``text``."""
 
     @F.pandas_udf("text string, emptied boolean")
-    def cut(texts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
-            flat = normalised(text)
-            hit, _ = shared.value.scan(flat.split())
-            if hit.any():
+        for text, start, end in zip(texts, starts, ends, strict=True):
+            emptied = False
+            if len(start):
                 raw, at, kept = text.encode("utf-8", "replace"), 0, []
-                spans = [m.span() for m in _RUN.finditer(flat)]
+                spans = [m.span() for m in _RUN.finditer(normalised(text))]
+                hit = np.zeros(len(spans), bool)
+                for a, b in zip(start, end, strict=True):
+                    hit[a:b] = True
                 for a, b in _runs(hit):
                     kept.append(raw[at : spans[a][0]])
                     at = spans[b - 1][1]
-                text = b"\n".join([*kept, raw[at:]]).decode("utf-8")
-            rows.append((text, bool(len(hit)) and bool(hit.all())))
+                text, emptied = b"\n".join([*kept, raw[at:]]).decode("utf-8"), bool(hit.all())
+            rows.append((text, emptied))
         return pd.DataFrame(rows, columns=["text", "emptied"])
 
     cut = cut.asNondeterministic()  # so that the plan calls it once a row
-    cut_docs = docs.withColumn("_cut", cut("text")).where(~F.col("_cut.emptied"))
+    cut_docs = found.withColumn("_cut", cut("text", F.col("_ranges.start"), F.col("_ranges.end"))).where(~F.col("_cut.emptied"))
     changed = {"text": F.col("_cut.text")}
-    if "n_chars" in docs.columns:
+    if "n_chars" in found.columns:
         same = F.col("_cut.text").eqNullSafe(F.col("text"))
-        changed["n_chars"] = F.when(same, F.col("n_chars")).otherwise(F.char_length("_cut.text").cast(docs.schema["n_chars"].dataType))
+        changed["n_chars"] = F.when(same, F.col("n_chars")).otherwise(F.char_length("_cut.text").cast(found.schema["n_chars"].dataType))
     return cut_docs.withColumns(changed)

@@ -64,6 +64,17 @@ def test_removal_leaves_no_window_and_clean_texts_alone(spark):
         assert rows == [(1, "Keep  this, please!", 19), (2, "Before. \n! After", 16), (4, None, None), (5, "", 0), (5, "", 0)]
 
 
+def test_removal_is_the_same_in_one_and_in_many_blocks(spark):
+    w = [f"w{i}" for i in range(1, 21)]
+    items = [(1, " ".join(w[:12])), (2, " ".join(w[5:])), (3, "a b c d e f g h i j")]
+    docs = [(1, " ".join(["so", *w, "then"])), (1, " ".join(["so", *w, "then"])), (None, " ".join(w)), (2, f"a b c d e {' '.join(w)} f g h i j"), (3, None)]
+    item_df = spark.createDataFrame(items, "item_id bigint, text string")
+    doc_df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    for block in (1000, 1):
+        out = sorted((tuple(r) for r in remove_contamination(doc_df, item_df, block_words=block).collect()), key=str)
+        assert out == [(1, "so \n then"), (1, "so \n then"), (2, "a b c d e \n f g h i j"), (3, None)], block
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")
