@@ -6,11 +6,14 @@ the document word by word and are looked up. A changed word breaks five
 shingles, so a notice of which four fifths are left nearly always has an intact
 window, which is retrieved for certain; with eight bands, a window that shares
 only three quarters of its shingles still is with a probability above 0.99.
-Exact shingle containment then decides.
+Exact shingle containment then decides, and the words that tell a license from
+its relatives, such as its version, must agree. The notices known are those of
+:mod:`clinspark.llm.notices`; SPDX lines may name any license.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -20,29 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.llm.decontamination import normalised
+from clinspark.llm.notices import NOTICES, TELLING
 
 SHINGLE = 5  # words; a shorter notice is one shingle
 CONTAINED = 0.8  # share of a notice's shingles that a document must hold
 BANDS = 8  # of two minimum hashes each
 WINDOWS = (1, 2, 4, 8)  # shingles; a notice takes the longest that fits
 _BLOCK = 1 << 16  # words handled at once
-_BITS = 18
-
-# Common notices: their license and their wording.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("All rights reserved", "All rights reserved."),
-)
+_BITS = 20
+
+# The line that names a file's license as an SPDX expression.
+_SPDX_KEY = re.compile(rb"(?<![^ ])spdx license identifier(?![^ ])")
+_SPDX = re.compile(rb"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.IGNORECASE)
 
 
 @lru_cache(maxsize=1)
@@ -107,42 +99,53 @@ class NoticeIndex:
             if not words:
                 continue
             size = min(SHINGLE, len(words))
-            parts = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+            parts: dict[tuple[bytes, ...], tuple[int, int]] = {}  # first and last place of each shingle
+            for i in range(len(words) - size + 1):
+                shingle = tuple(words[i : i + size])
+                parts[shingle] = (parts.get(shingle, (i, i))[0], i)
             shingles = _shingles(word_hashes(b" ".join(words)), size)
             window = max(w for w in WINDOWS if w <= len(shingles))
             keys = _bands(shingles, [window])[window]
             for at in range(keys.shape[1]):
                 for key in keys[:, at].tolist():
                     self.index.setdefault((size, window), {}).setdefault(key, set()).add((len(self.notices), at))
-            self.notices.append((name, len(words), size, parts))
-        self.seen = {}
+            self.notices.append((name, len(words), size, parts, _telling(name, words)))
+        self.seen, self.keys = {}, {}
         for form, keys in self.index.items():  # a small table that most windows fail
             self.seen[form] = np.zeros(1 << _BITS, bool)
-            self.seen[form][np.array(list(keys), np.uint64) >> np.uint64(64 - _BITS)] = True
+            self.keys[form] = np.sort(np.array(list(keys), np.uint64))
+            self.seen[form][self.keys[form] >> np.uint64(64 - _BITS)] = True
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Notices in a text: license, first word, end, share of shingles held."""
         flat = normalised(text)
-        words, hashes, found = None, word_hashes(flat), {}
+        words, hashes, found, tried = None, word_hashes(flat), {}, set()
         for size in {size for size, _ in self.index}:
             windows = [w for s, w in self.index if s == size]
             reach = size + max(windows) - 1
             for first in range(0, len(hashes) - size + 1, _BLOCK):
                 shingles = _shingles(hashes[first : first + _BLOCK + reach - 1], size)
                 for window, keys in _bands(shingles, windows).items():
-                    index = self.index[size, window]
-                    for band, at in np.argwhere(self.seen[size, window][keys >> np.uint64(64 - _BITS)]).tolist():
-                        for notice, offset in index.get(int(keys[band, at]), ()):
+                    index, known = self.index[size, window], self.keys[size, window]
+                    bands, places = np.nonzero(self.seen[size, window][keys >> np.uint64(64 - _BITS)])
+                    maybe = keys[bands, places]
+                    held = known[np.minimum(np.searchsorted(known, maybe), len(known) - 1)] == maybe
+                    for key, at in zip(maybe[held].tolist(), places[held].tolist(), strict=True):
+                        for notice, offset in index[key]:
+                            near = first + at - offset
+                            if (notice, near) in tried:
+                                continue
+                            tried.add((notice, near))
                             words = words or flat.split()
-                            span = self._contained(words, notice, first + at - offset)
+                            span = self._contained(words, notice, near)
                             if span:
                                 key = (self.notices[notice][0], span[0])
                                 found[key] = max(span, found.get(key, span), key=lambda s: (s[2], s[1]))
-        return _apart(sorted((a, b, name, share) for (name, a), (_, b, share) in found.items()))
+        return _apart(sorted([*_spdx(text, flat), *((a, b, name, share) for (name, a), (_, b, share) in found.items())]))
 
     def _contained(self, words: list[bytes], notice: int, near: int) -> tuple[int, int, float] | None:
         """Where the notice lies around word ``near``, if enough of it does."""
-        _, length, size, parts = self.notices[notice]
+        _, length, size, parts, (needed, foreign) = self.notices[notice]
         slack = length // 4
         held, places = set(), []
         for i in range(max(0, near - slack), min(len(words) - size + 1, near + length - size + 1 + slack)):
@@ -151,7 +154,35 @@ class NoticeIndex:
                 held.add(shingle)
                 places.append(i)
         share = len(held) / len(parts)
-        return (places[0], places[-1] + size, share) if share >= CONTAINED else None
+        if share < CONTAINED:
+            return None
+        start, end = places[0], places[-1] + size
+        # Changed words at either end belong to the notice, too.
+        before = parts[tuple(words[start : start + size])][0]
+        after = length - size - parts[tuple(words[end - size : end])][1]
+        whole = words[max(0, start - before) : end + after]
+        rest = iter(whole)
+        if not all(w in rest for w in needed) or not foreign.isdisjoint(whole):
+            return None
+        return start, end, share
+
+
+def _telling(name: str, words: list[bytes]) -> tuple[list[bytes], frozenset[bytes]]:
+    """Words of a notice that must be there, in order, and words of its relatives that must not."""
+    numbers = re.findall(r"\d+", name)
+    known = {w.encode() for w in (*TELLING, *numbers, *(f"v{n}" for n in numbers))}
+    return [w for w in words if w in known], frozenset(w.encode() for w in TELLING) - set(words)
+
+
+def _spdx(text: str | None, flat: bytes) -> Iterable[tuple[int, int, str, float]]:
+    """Lines that name a license by its SPDX expression."""
+    raw = None
+    for key in _SPDX_KEY.finditer(flat):
+        raw = raw or text.encode("utf-8", "replace")
+        line = _SPDX.match(raw, key.start())
+        if line:
+            start = len(flat[: line.start()].split())
+            yield start, start + len(flat[line.start() : line.end()].split()), " ".join(line[1].decode().split()), 1.0
 
 
 def _apart(found: list[tuple[int, int, str, float]]) -> list[tuple[str, int, int, float]]:
