@@ -154,21 +154,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
 
     Returns ``doc_id, n_words, n_hit, items`` (sorted ids of the items found,
     as strings). Null and empty texts have no words. Items without words match
-    nothing; an item with a null id marks words but isn't named. Rows that
-    repeat a ``doc_id`` give a row each while the items fit one block; beyond
-    that, rows equal in id and text share one.
+    nothing; an item with a null id marks words but isn't named. Every row of
+    ``docs`` gives a row, repeated ones too.
     """
-    found = [_scan(docs, a) for a in automata(items, window, block_words)]
-    if len(found) == 1:
-        hits = found[0]
+    scans = [_scanner(docs, a) for a in automata(items, window, block_words)]
+    docs = docs.select("doc_id", "text")
+    if len(scans) == 1:
+        hits = docs.select("doc_id", scans[0]("text").alias("found")).select("doc_id", "found.*")
     else:
-        hits = found[0]
-        for more in found[1:]:
-            hits = hits.union(more)
-        ranges = F.flatten(F.collect_list("ranges"))
-        hits = hits.groupBy("doc_id", "text_key").agg(
-            F.first("n_words").alias("n_words"), ranges.alias("ranges"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
-        )
+        hits = _merged(_numbered(docs), scans, "doc_id")
     return hits.select("doc_id", "n_words", _covered("ranges").alias("n_hit"), F.array_sort("items").alias("items"))
 
 
@@ -196,11 +190,6 @@ def _scanner(docs: DataFrame, automaton: ItemAutomaton):
     return scan.asNondeterministic()  # so that the plan calls it once a row
 
 
-def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
-    found = _scanner(docs, automaton)("text").alias("found")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), found).select("doc_id", "text_key", "found.*")
-
-
 def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8))).tolist()
     return list(zip(edges[::2], edges[1::2], strict=True))
@@ -228,10 +217,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
 
-def _merged(rows: DataFrame, scans: list) -> DataFrame:
-    """What all scans find in each of the numbered rows."""
-    hits = [rows.select("_row", scan("text").alias("found")).select("_row", "found.*") for scan in scans]
+def _merged(rows: DataFrame, scans: list, *keep: str) -> DataFrame:
+    """What all scans find in each of the numbered rows, beside its columns ``keep``."""
+    hits = [rows.select("_row", *keep, scan("text").alias("found")).select("_row", *keep, "found.*") for scan in scans]
     return reduce(DataFrame.union, hits).groupBy("_row").agg(
+        *(F.first(c).alias(c) for c in keep),
         F.first("n_words").alias("n_words"),
         F.flatten(F.collect_list("ranges")).alias("ranges"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),

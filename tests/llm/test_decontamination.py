@@ -75,6 +75,14 @@ def test_removal_is_the_same_in_one_and_in_many_blocks(spark):
         assert out == [(1, "so \n then"), (1, "so \n then"), (2, "a b c d e \n f g h i j"), (3, None)], block
 
 
+def test_every_row_keeps_its_result_in_many_blocks(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "b c"), (None, "b c"), (None, None)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "a"), (2, "b")], "item_id bigint, text string")
+    for block in (1000, 1):
+        got = sorted((tuple(r) for r in contamination(docs, items, block_words=block).collect()), key=str)
+        assert got == [(1, 2, 2, ["1", "2"])] * 2 + [(None, 0, 0, [])] + [(None, 2, 1, ["2"])] * 2, block
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")
