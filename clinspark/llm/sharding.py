@@ -3,12 +3,13 @@
 Every shard owns many arcs of a ring, and a text's hash places its row on one.
 A shard takes rows up to its bound; what overflows continues clockwise to the
 next arc whose shard has room. Without slack the bounds add up to the number of
-rows, so counts are at most one apart, and equal texts still lie together.
+rows, so counts are at most one apart. Equal texts lie together, except for the
+one text at which a full shard cuts an arc.
 
 Only the row count of each arc reaches the driver, where the overflow is
-settled for ranges of rows. Rows are ranked inside arcs in pieces of bounded
-size, so an arc that holds a large group of copies takes as many tasks as it
-needs.
+settled for ranges of rows. Rows are ranked inside arcs by text, in pieces of
+bounded size. A large group of copies is split into pieces that follow each
+other, so its arc takes as many tasks as it needs.
 """
 
 from __future__ import annotations
@@ -73,6 +74,7 @@ def shard_rows(docs: DataFrame, shards: int, slack: float = 0.0) -> DataFrame:
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         arc_of(F.xxhash64(text)).alias("arc"),
+        F.xxhash64(text).alias("text_key"),
         F.xxhash64("doc_id", text).alias("key"),
     ).checkpoint()
     counts = {r.arc: r["count"] for r in rows.groupBy("arc").count().collect()}  # one row per arc at most
@@ -80,10 +82,17 @@ def shard_rows(docs: DataFrame, shards: int, slack: float = 0.0) -> DataFrame:
     bounds = [total // shards + (s < total % shards) + int(slack * total / shards) for s in range(shards)]
     ranges = spark.createDataFrame(settle(counts, owners, bounds), "arc int, first long, last long, shard int, start long")
     pieces = spark.createDataFrame([(a, 1 + n // PIECE) for a, n in counts.items()], "arc int, pieces long")
-    cut = rows.join(F.broadcast(pieces), "arc").withColumn("piece", F.pmod("key", "pieces")).drop("pieces")
+    large = rows.groupBy("text_key").agg(F.count("*").alias("copies")).where(F.col("copies") > PIECE)
+    is_large = F.col("copies").isNotNull()
+    piece = F.struct(
+        F.pmod("text_key", "pieces").alias("texts"),
+        F.when(is_large, F.col("text_key")).otherwise(F.lit(0)).alias("text"),
+        F.when(is_large, F.pmod("key", F.floor(F.col("copies") / PIECE) + 1)).otherwise(F.lit(0)).alias("part"),
+    )
+    cut = rows.join(F.broadcast(pieces), "arc").join(F.broadcast(large), "text_key", "left").withColumn("piece", piece).drop("pieces", "copies")
     before = Window.partitionBy("arc").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = cut.groupBy("arc", "piece").count().select("arc", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    rank = F.row_number().over(Window.partitionBy("arc", "piece").orderBy("key", "doc_id")) - 1
+    rank = F.row_number().over(Window.partitionBy("arc", "piece").orderBy("text_key", "key", "doc_id")) - 1
     ranked = cut.withColumn("rank", rank).join(offsets, ["arc", "piece"]).withColumn("rank", F.col("rank") + F.col("offset"))
     at = F.col("rank")
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 
+from clinspark.llm import sharding
 from clinspark.llm.sharding import ring, settle, shard_rows
 
 
@@ -22,6 +23,17 @@ def test_counts_places_and_sizes(spark):
     assert sorted((r.doc_id, r.size, r.text_crc32) for r in out) == want
 
 
+def test_a_full_shard_parts_one_text_at_most(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PIECE", 20)
+    texts = [f"text {i % 3000}" for i in range(15_000)] + ["copy"] * 300
+    out = shard_rows(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 7).collect()
+    assert len({(r.shard, r.slot) for r in out}) == len(texts)
+    homes = defaultdict(set)
+    for r in out:
+        homes[texts[r.doc_id]].add(r.shard)
+    assert sum(len(h) > 1 for h in homes.values()) <= 7
+
+
 def test_no_rows_and_fewer_rows_than_shards(spark):
     docs = spark.createDataFrame([(1, "a"), (None, None)], "doc_id bigint, text string")
     assert shard_rows(docs.limit(0), 4).count() == 0
