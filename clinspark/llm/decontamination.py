@@ -12,6 +12,7 @@ the documents are matched with each block.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 BLOCK_WORDS = 200_000
+COVERAGE = 0.8  # share of a short item, in a row, that is cut out of a text
 
 # Words are runs of digits, letters a-z and anything beyond ASCII, after
 # A-Z became a-z. The table turns every other byte into a blank.
@@ -37,9 +39,13 @@ def normalised(text: str | None) -> bytes:
 
 
 class ItemAutomaton:
-    """Suffix automaton over all items of a block, with their windows marked."""
+    """Suffix automaton over all items of a block, with their windows marked.
 
-    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int):
+    An item's windows have ``window`` words, or ``coverage`` of the item if that
+    is less.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int, coverage: float = 1.0):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -52,15 +58,16 @@ class ItemAutomaton:
             for x in ids:
                 last = self._extend(last, x)
             held.append((name, ids))
-        self.least = min([window, *(len(ids) for _, ids in held if ids)])
-        # By state of a window: its length and the items that hold it.
-        self.marks: dict[int, tuple[int, set[str]]] = {}
-        for name, ids in held:
-            size, state = min(window, len(ids)), 0
+        sizes = [min(window, math.ceil(coverage * len(ids) - 1e-9)) for _, ids in held]
+        self.least = min([window, *filter(None, sizes)])
+        # By state of a window: the items that hold it, by its length.
+        self.marks: dict[int, dict[int, set[str]]] = {}
+        for (name, ids), size in zip(held, sizes, strict=True):
+            state = 0
             for i, x in enumerate(ids, 1):
                 state = self.next[state][x]
                 if i >= size:
-                    self.marks.setdefault(self._suffix(state, size), (size, set()))[1].update([name] if name is not None else [])
+                    self.marks.setdefault(self._suffix(state, size), {}).setdefault(size, set()).update([name] if name is not None else [])
 
     def _extend(self, last: int, x: int) -> int:
         nxt, link, length = self.next, self.link, self.length
@@ -114,9 +121,9 @@ class ItemAutomaton:
                 continue
             at = state
             while at > 0:
-                mark = self.marks.get(at)
-                if mark and mark[0] <= size:
-                    yield end - mark[0], end, mark[1]
+                for length, names in self.marks.get(at, {}).items():
+                    if length <= size:
+                        yield end - length, end, names
                 at = self.link[at]
 
     def scan(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
@@ -134,18 +141,18 @@ class ItemAutomaton:
         return np.cumsum(hit[:-1]) > 0, items
 
 
-def automata(items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> Iterator[ItemAutomaton]:
+def automata(items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS, coverage: float = 1.0) -> Iterator[ItemAutomaton]:
     """Build the items' automata block by block; at least one, if empty."""
     block: list[tuple[str | None, list[bytes]]] = []
     held = 0
     for name, text in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words = normalised(text).split()
         if block and held + len(words) > block_words:
-            yield ItemAutomaton(block, window)
+            yield ItemAutomaton(block, window, coverage)
             block, held = [], 0
         block.append((name, words))
         held += len(words)
-    yield ItemAutomaton(block, window)
+    yield ItemAutomaton(block, window, coverage)
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -195,15 +202,19 @@ def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2], strict=True))
 
 
-def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+def remove_contamination(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS, coverage: float = COVERAGE
+) -> DataFrame:
     """Cut contaminated spans out of ``text``; each leaves a line break.
 
+    A span is contaminated if it repeats ``window`` words of an item in a row,
+    or at least the share ``coverage`` of the item's words.
     Documents that held nothing but such spans go; all others stay, those
     without a hit unchanged. ``n_chars``, where there is one, follows the text.
     Every block of items is matched with the text as it was, so that the result
     doesn't depend on how the items fall into blocks.
     """
-    scans = [_scanner(docs, a) for a in automata(items, window, block_words)]
+    scans = [_scanner(docs, a) for a in automata(items, window, block_words, coverage)]
     if len(scans) == 1:
         found = docs.withColumn("_found", scans[0]("text")).withColumn("_ranges", F.col("_found.ranges"))
     else:

@@ -83,6 +83,14 @@ def test_every_row_keeps_its_result_in_many_blocks(spark):
         assert got == [(1, 2, 2, ["1", "2"])] * 2 + [(None, 0, 0, [])] + [(None, 2, 1, ["2"])] * 2, block
 
 
+def test_most_of_a_short_item_is_cut(spark):
+    items = spark.createDataFrame([(1, "a b c d e f g h i"), (2, "k l m n o p q r s t u v")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "so b c d e f g h i then"), (2, "so a b c d e f then"), (3, "so l m n o p q r s t then")], "doc_id bigint, text string")
+    cut = lambda **limits: [r.text for r in remove_contamination(docs, items, **limits).orderBy("doc_id").collect()]
+    assert cut() == ["so \n then", "so a b c d e f then", "so l m n o p q r s t then"]
+    assert cut(coverage=0.75) == ["so \n then", "so a b c d e f then", "so \n then"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")
