@@ -6,10 +6,10 @@ beginning of windows, so one ROLLUP over the window's columns sums them to the
 counts of all phrases, and no separate lists of pairs and triples are made.
 
 Most windows are unique and would only be moved about. A first pass therefore
-counts hashed pairs of neighbouring words, and a window ends where the next pair's
-bucket stays under the least count: no phrase that holds such a pair can reach it.
-Buckets shared by several pairs keep windows longer than needed, which costs time
-but changes no count.
+counts hashed words and pairs of neighbours, and a window ends before the first
+word or pair whose bucket stays under the least count: no phrase that holds it can
+reach that count. Buckets shared by several pairs keep windows longer than needed,
+which costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 LENGTH = 4  # words of the longest phrase
 COLUMNS = [f"w{i}" for i in range(1, LENGTH + 1)]
-BUCKETS = 1 << 27  # hashed word pairs, one bit each once counted
+BUCKETS = 1 << 27  # for hashed words and pairs, one bit each once counted
 CHUNK = 1 << 22  # bytes of text handled at once, about
 _ROWS = 1 << 18  # rows of an Arrow batch
 
@@ -71,24 +71,28 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
         yield numbered(lang)
 
 
-def _pair_buckets(lang: str, ids: np.ndarray, words: list[bytes], buckets: int) -> np.ndarray:
-    """The bucket of each word with the one after it; -1 at the end of a piece."""
+def _buckets(lang: str, ids: np.ndarray, words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each word, and of each word with the one after it; -1 where
+    a piece ends."""
     start = zlib.crc32(lang.encode())
     hashes = np.array([zlib.crc32(w, start) | zlib.adler32(w) << 32 for w in words], np.uint64)[ids]
-    mixed = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    found = (mixed >> np.uint64(32)).astype(np.int64) % buckets
-    return np.where((ids[:-1] > 0) & (ids[1:] > 0), found, -1)
+    after = np.append(hashes[1:], np.uint64(0))
+    found = []
+    for mixed in (hashes, hashes * np.uint64(0x9E3779B97F4A7C15) + after):
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(np.where(ids > 0, (mixed >> np.uint64(32)).astype(np.int64) % buckets, -1))
+    found[1][np.append(ids[1:], 0) == 0] = -1
+    return found[0], found[1]
 
 
-def _frequent_pairs(docs: DataFrame, least: int, buckets: int) -> np.ndarray:
-    """Bits of the buckets whose pairs occur ``least`` times or more together."""
+def _frequent_buckets(docs: DataFrame, least: int, buckets: int) -> np.ndarray:
+    """Bits of the buckets whose words and pairs occur ``least`` times or more together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # More than ``least`` makes no difference, so a byte holds a task's count.
         counts = np.zeros(buckets, np.uint8)
         for lang, ids, words in _chunks(batches):
-            own, n = np.unique(_pair_buckets(lang, ids, words, buckets), return_counts=True)
+            own, n = np.unique(np.concatenate(_buckets(lang, ids, words, buckets)), return_counts=True)
             counts[own[own >= 0]] = np.minimum(counts[own[own >= 0]] + n[own >= 0], least)
         filled = np.flatnonzero(counts)
         for at in range(0, len(filled), _ROWS):
@@ -114,23 +118,23 @@ def phrase_counts(docs: DataFrame, least: int, buckets: int = BUCKETS) -> DataFr
     if not 0 < least < 128:
         raise ValueError("the least count must be from 1 to 127")
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(docs, least, buckets))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_buckets(docs, least, buckets))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
         for lang, ids, words in _chunks(batches):
-            bucket = _pair_buckets(lang, ids, words, buckets)
-            goes_on = (bucket >= 0) & (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
-            columns = [ids]
-            on = np.ones(len(ids), bool)
+            starts, goes_on = (
+                (b >= 0) & (bits[b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool) for b in _buckets(lang, ids, words, buckets)
+            )
+            # Rare words all open the empty window, which still counts them.
+            on, columns = starts, [np.where(starts, ids, 0)]
             for i in range(1, LENGTH):
-                on[: len(ids) - i] &= goes_on[i - 1 :]
-                on[len(ids) - i :] = False
+                on = on & np.append(goes_on[i - 1 :], np.zeros(i - 1, bool))
                 columns.append(np.where(on, np.roll(ids, -i), 0))
             # Equal windows of the chunk become one row; two columns share a key.
             keys = [columns[i] << 32 | columns[i + 1] for i in (2, 0)]
             order = np.lexsort(keys)
-            order = order[columns[0][order] > 0]
+            order = order[ids[order] > 0]
             if not len(order):
                 continue
             first = np.flatnonzero(np.concatenate([[True], np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)]))
