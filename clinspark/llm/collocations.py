@@ -5,11 +5,11 @@ text ends. Only these longest windows are counted; every shorter phrase is the
 beginning of windows, so one ROLLUP over the window's columns sums them to the
 counts of all phrases, and no separate lists of pairs and triples are made.
 
-Most windows are unique and would only be moved about. A first pass therefore
-counts hashed words and pairs of neighbours, and a window ends before the first
-word or pair whose bucket stays under the least count: no phrase that holds it can
-reach that count. Buckets shared by several pairs keep windows longer than needed,
-which costs time but changes no count.
+Most windows are unique and would only be moved about. Two passes therefore count
+hashed phrases first, and a window ends where the phrase that it would spell falls
+into a bucket under the least count: neither that phrase nor a longer one can reach
+it. Buckets shared by several phrases keep windows longer than needed, which costs
+time but changes no count.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 LENGTH = 4  # words of the longest phrase
 COLUMNS = [f"w{i}" for i in range(1, LENGTH + 1)]
-BUCKETS = 1 << 27  # for hashed words and pairs, one bit each once counted
-CHUNK = 1 << 22  # bytes of text handled at once, about
+BUCKETS = 1 << 26  # for hashed phrases, one bit each once counted
+CHUNK = 1 << 21  # bytes of text handled at once, about
 _ROWS = 1 << 18  # rows of an Arrow batch
 
 # ASCII capitals become small letters; tabs are blanks; marks and breaks end a piece.
@@ -71,41 +71,70 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
         yield numbered(lang)
 
 
-def _buckets(lang: str, ids: np.ndarray, words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each word, and of each word with the one after it; -1 where
-    a piece ends."""
+def _buckets(lang: str, ids: np.ndarray, words: list[bytes], buckets: int) -> list[np.ndarray]:
+    """The bucket of the phrase of 1, 2, ... words that starts at each word; -1 if
+    it leaves the piece."""
     start = zlib.crc32(lang.encode())
     hashes = np.array([zlib.crc32(w, start) | zlib.adler32(w) << 32 for w in words], np.uint64)[ids]
-    after = np.append(hashes[1:], np.uint64(0))
-    found = []
-    for mixed in (hashes, hashes * np.uint64(0x9E3779B97F4A7C15) + after):
-        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        found.append(np.where(ids > 0, (mixed >> np.uint64(32)).astype(np.int64) % buckets, -1))
-    found[1][np.append(ids[1:], 0) == 0] = -1
-    return found[0], found[1]
+    whole, mixed, found = ids > 0, hashes, []
+    for size in range(1, LENGTH + 1):
+        spread = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(np.where(whole, (spread >> np.uint64(32)).astype(np.int64) % buckets, -1))
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + _later(hashes, size)
+        whole = whole & _later(ids > 0, size)
+    return found
 
 
-def _frequent_buckets(docs: DataFrame, least: int, buckets: int) -> np.ndarray:
-    """Bits of the buckets whose words and pairs occur ``least`` times or more together."""
+def _later(values: np.ndarray, by: int) -> np.ndarray:
+    """What stands ``by`` places further on; zeros behind the end."""
+    return np.concatenate([values[by:], np.zeros(min(by, len(values)), values.dtype)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # More than ``least`` makes no difference, so a byte holds a task's count.
-        counts = np.zeros(buckets, np.uint8)
-        for lang, ids, words in _chunks(batches):
-            own, n = np.unique(np.concatenate(_buckets(lang, ids, words, buckets)), return_counts=True)
-            counts[own[own >= 0]] = np.minimum(counts[own[own >= 0]] + n[own >= 0], least)
-        filled = np.flatnonzero(counts)
-        for at in range(0, len(filled), _ROWS):
-            part = filled[at : at + _ROWS]
-            yield pa.record_batch({"bucket": pa.array(part), "n": pa.array(counts[part].astype(np.int64))})
-
-    full = docs.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    blocks = full.groupBy(F.bitmap_bucket_number(F.col("bucket") + 1).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bucket") + 1)).alias("bits"))
+
+def _frequent(found: list[np.ndarray], bits: np.ndarray, sizes: int) -> list[np.ndarray]:
+    """Where a phrase of 1 to ``sizes`` words may be frequent: its bucket is, and
+    both phrases that are one word shorter may be."""
+    maybe = [np.ones(len(found[0]), bool)]
+    for bucket in found[:sizes]:
+        bit = (bucket >= 0) & (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
+        maybe.append(bit & maybe[-1] & (_later(maybe[-1], 1) if len(maybe) > 1 else True))
+    return maybe[1:]
+
+
+def _frequent_buckets(docs: DataFrame, least: int, buckets: int) -> np.ndarray:
+    """Bits of the buckets whose phrases occur ``least`` times or more together."""
+    context = docs.sparkSession.sparkContext
     bits = np.zeros(-(-buckets // 32768) * 4096, np.uint8)
-    # Spark numbers bits from 1. At most one per bucket, whatever the size of the corpus.
-    for row in blocks.toLocalIterator():
-        at = (row.block - 1) * 4096
-        bits[at : at + 4096] = np.frombuffer(row.bits, np.uint8)
+    # Longer phrases are counted where all pairs in them may be frequent.
+    for sizes in ((1, 2), (3, 4)):
+        known = context.broadcast(bits) if sizes[0] > 1 else None
+
+        def count(batches: Iterator[pa.RecordBatch], sizes=sizes, known=known) -> Iterator[pa.RecordBatch]:
+            # More than ``least`` makes no difference, so a byte holds a task's count.
+            counts = np.zeros(buckets, np.uint8)
+            for lang, ids, words in _chunks(batches):
+                found = _buckets(lang, ids, words, buckets)
+                if known is not None:
+                    pairs = _frequent(found, known.value, 2)[1]
+                    for size in sizes:
+                        pairs = pairs & _later(pairs, 1)
+                        found[size - 1][~pairs] = -1
+                own, n = np.unique(np.concatenate([found[size - 1] for size in sizes]), return_counts=True)
+                own, n = own[own >= 0], n[own >= 0]
+                counts[own] = np.minimum(counts[own] + n, least)
+            filled = np.flatnonzero(counts)
+            for at in range(0, len(filled), _ROWS):
+                part = filled[at : at + _ROWS]
+                yield pa.record_batch({"bucket": pa.array(part), "n": pa.array(counts[part].astype(np.int64))})
+
+        full = docs.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        # Spark numbers bits from 1.
+        place = F.col("bucket") + 1
+        blocks = full.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        bits = bits.copy()
+        # At most one bit per bucket, whatever the size of the corpus.
+        for row in blocks.toLocalIterator():
+            at = (row.block - 1) * 4096
+            bits[at : at + 4096] |= np.frombuffer(row.bits, np.uint8)
     return bits
 
 
@@ -123,14 +152,9 @@ def phrase_counts(docs: DataFrame, least: int, buckets: int = BUCKETS) -> DataFr
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
         for lang, ids, words in _chunks(batches):
-            starts, goes_on = (
-                (b >= 0) & (bits[b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool) for b in _buckets(lang, ids, words, buckets)
-            )
             # Rare words all open the empty window, which still counts them.
-            on, columns = starts, [np.where(starts, ids, 0)]
-            for i in range(1, LENGTH):
-                on = on & np.append(goes_on[i - 1 :], np.zeros(i - 1, bool))
-                columns.append(np.where(on, np.roll(ids, -i), 0))
+            maybe = _frequent(_buckets(lang, ids, words, buckets), bits, LENGTH)
+            columns = [np.where(on, _later(ids, i), 0) for i, on in enumerate(maybe)]
             # Equal windows of the chunk become one row; two columns share a key.
             keys = [columns[i] << 32 | columns[i + 1] for i in (2, 0)]
             order = np.lexsort(keys)
