@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 LENGTH = 4  # words of the longest phrase
 COLUMNS = [f"w{i}" for i in range(1, LENGTH + 1)]
 BUCKETS = 1 << 26  # for hashed phrases, one bit each once counted
+BLOCK = 1 << 16  # buckets that are added up together
 CHUNK = 1 << 21  # bytes of text handled at once, about
 _ROWS = 1 << 18  # rows of an Arrow batch
+_COUNTED = pa.schema({"block": pa.int64(), "places": pa.binary(), "n": pa.binary()})
 
 # ASCII capitals become small letters; tabs are blanks; marks and breaks end a piece.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 10)
@@ -103,7 +105,7 @@ def _frequent(found: list[np.ndarray], bits: np.ndarray, sizes: int) -> list[np.
 def _frequent_buckets(docs: DataFrame, least: int, buckets: int) -> np.ndarray:
     """Bits of the buckets whose phrases occur ``least`` times or more together."""
     context = docs.sparkSession.sparkContext
-    bits = np.zeros(-(-buckets // 32768) * 4096, np.uint8)
+    bits = np.zeros(-(-buckets // BLOCK) * BLOCK // 8, np.uint8)
     # Longer phrases are counted where all pairs in them may be frequent.
     for sizes in ((1, 2), (3, 4)):
         known = context.broadcast(bits) if sizes[0] > 1 else None
@@ -122,19 +124,29 @@ def _frequent_buckets(docs: DataFrame, least: int, buckets: int) -> np.ndarray:
                 own, n = own[own >= 0], n[own >= 0]
                 counts[own] = np.minimum(counts[own] + n, least)
             filled = np.flatnonzero(counts)
-            for at in range(0, len(filled), _ROWS):
-                part = filled[at : at + _ROWS]
-                yield pa.record_batch({"bucket": pa.array(part), "n": pa.array(counts[part].astype(np.int64))})
-
-        full = docs.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        # Spark numbers bits from 1.
-        place = F.col("bucket") + 1
-        blocks = full.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+            ends = np.searchsorted(filled, np.arange(0, buckets + BLOCK, BLOCK))
+            for block, (at, end) in enumerate(zip(ends, ends[1:], strict=False)):
+                if end > at:
+                    part = filled[at:end]
+                    row = {"block": [block], "places": [(part % BLOCK).astype(np.uint16).tobytes()], "n": [counts[part].tobytes()]}
+                    yield pa.RecordBatch.from_pydict(row, _COUNTED)
+
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for row in batch.to_pylist():
+                    own = sums.setdefault(row["block"], np.zeros(BLOCK, np.uint8))
+                    places = np.frombuffer(row["places"], np.uint16)
+                    own[places] = np.minimum(own[places] + np.frombuffer(row["n"], np.uint8), least)
+            for block, own in sums.items():
+                yield pa.record_batch({"block": pa.array([block]), "bits": pa.array([np.packbits(own >= least, bitorder="little").tobytes()])})
+
+        counted = docs.mapInArrow(count, "block bigint, places binary, n binary").repartition("block")
         bits = bits.copy()
-        # At most one bit per bucket, whatever the size of the corpus.
-        for row in blocks.toLocalIterator():
-            at = (row.block - 1) * 4096
-            bits[at : at + 4096] |= np.frombuffer(row.bits, np.uint8)
+        # One bit per bucket, whatever the size of the corpus.
+        for row in counted.mapInArrow(total, "block bigint, bits binary").collect():
+            at = row.block * BLOCK // 8
+            bits[at : at + BLOCK // 8] |= np.frombuffer(row.bits, np.uint8)
     return bits
 
 
@@ -169,7 +181,8 @@ def phrase_counts(docs: DataFrame, least: int, buckets: int = BUCKETS) -> DataFr
             yield from table.to_batches(_ROWS)
 
     found = docs.mapInArrow(windows, ", ".join(f"{c} string" for c in ["lang", *COLUMNS]) + ", n bigint")
-    sums = found.rollup("lang", *COLUMNS).agg(F.grouping_id().alias("level"), F.sum("n").alias("f"))
+    longest = found.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
+    sums = longest.rollup("lang", *COLUMNS).agg(F.grouping_id().alias("level"), F.sum("n").alias("f"))
     # A prefix that reaches into the padding is no phrase of its own.
     size = F.lit(LENGTH) - F.bit_count("level")
     last = F.get(F.array(*COLUMNS), size.cast("int") - 1)
