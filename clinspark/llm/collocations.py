@@ -153,8 +153,8 @@ def _frequent_buckets(docs: DataFrame, least: int, buckets: int) -> np.ndarray:
 def phrase_counts(docs: DataFrame, least: int, buckets: int = BUCKETS) -> DataFrame:
     """Occurrences of words and of phrases that occur ``least`` times or more.
 
-    ``docs`` has ``lang`` and ``text``. Returns ``lang, words`` (array), ``f``. The
-    row with no words holds the number of all words of its language.
+    ``docs`` has ``lang`` and ``text``. Returns ``lang, phrase, f``. The empty
+    phrase holds the number of all words of its language.
     """
     if not 0 < least < 128:
         raise ValueError("the least count must be from 1 to 127")
@@ -176,18 +176,18 @@ def phrase_counts(docs: DataFrame, least: int, buckets: int = BUCKETS) -> DataFr
             first = np.flatnonzero(np.concatenate([[True], np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)]))
             n = np.diff(np.append(first, len(order)))
             named = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
-            rows = {c: named.take(pa.array(v[order[first]])) for c, v in zip(COLUMNS, columns, strict=True)}
-            table = pa.table({"lang": pa.array([lang] * len(n), pa.string()), **rows, "n": pa.array(n)})
+            spelled = [named.take(pa.array(column[order[first]])) for column in columns]
+            table = pa.table({"lang": pa.array([lang] * len(n), pa.string()), "window": pc.binary_join_element_wise(*spelled, " "), "n": pa.array(n)})
             yield from table.to_batches(_ROWS)
 
-    found = docs.mapInArrow(windows, ", ".join(f"{c} string" for c in ["lang", *COLUMNS]) + ", n bigint")
-    longest = found.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
-    sums = longest.rollup("lang", *COLUMNS).agg(F.grouping_id().alias("level"), F.sum("n").alias("f"))
+    found = docs.mapInArrow(windows, "lang string, window string, n bigint").groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    word = F.split("window", " ")
+    sums = found.select("lang", "n", *(word[i].alias(c) for i, c in enumerate(COLUMNS))).rollup("lang", *COLUMNS)
+    sums = sums.agg(F.grouping_id().alias("level"), F.sum("n").alias("f"))
     # A prefix that reaches into the padding is no phrase of its own.
-    size = F.lit(LENGTH) - F.bit_count("level")
-    last = F.get(F.array(*COLUMNS), size.cast("int") - 1)
-    real = F.when(size == 0, F.col("lang").isNotNull() & (F.col("level") == (1 << LENGTH) - 1)).otherwise((last != "") & (F.col("f") >= least))
-    return sums.where(real).select("lang", F.slice(F.array(*COLUMNS), 1, size.cast("int")).alias("words"), "f")
+    size = (F.lit(LENGTH) - F.bit_count("level")).cast("int")
+    real = F.when(size == 0, F.col("lang").isNotNull()).otherwise((F.get(F.array(*COLUMNS), size - 1) != "") & (F.col("f") >= least))
+    return sums.where(real).select("lang", F.array_join(F.slice(F.array(*COLUMNS), 1, size), " ").alias("phrase"), "f")
 
 
 def collocations(docs: DataFrame, least: int = 30, cover: int = 80, top: int = 2000, buckets: int = BUCKETS) -> DataFrame:
@@ -203,27 +203,29 @@ def collocations(docs: DataFrame, least: int = 30, cover: int = 80, top: int = 2
     language; ``n`` counts all its words. No words give no rows.
     """
     counts = phrase_counts(docs, least, buckets).checkpoint()
-    totals = counts.where("size(words) = 0").select("lang", F.col("f").alias("n"))
-    parts = counts.where("size(words) > 0").select("lang", F.col("words").alias("part"), F.col("f").alias("part_f"))
-    phrases = counts.where("size(words) > 1").withColumnRenamed("f", "a")
-
-    cuts = phrases.select("lang", "words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
-    left, right = F.slice("words", F.lit(1), F.col("k")), F.slice("words", F.col("k") + 1, F.size("words") - F.col("k"))
-    halves = cuts.select("*", F.posexplode(F.array(left, right)).alias("side", "part")).join(parts, ["lang", "part"])
-    scored = halves.groupBy("lang", "words", "a", "k").agg(
-        F.max(F.when(F.col("side") == 0, F.col("part_f"))).alias("l"), F.max(F.when(F.col("side") == 1, F.col("part_f"))).alias("r")
+    totals = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
+    parts = counts.where("phrase != ''").select("lang", F.col("phrase").alias("part"), F.col("f").alias("part_f"))
+    words = F.split("phrase", " ")
+    phrases = counts.select("lang", "phrase", F.col("f").alias("a"), words.alias("words")).where("size(words) > 1")
+
+    halves = F.expr(
+        "flatten(transform(sequence(1, size(words) - 1), k -> array(struct(k as k, 0 as side, array_join(slice(words, 1, k), ' ') as part),"
+        " struct(k as k, 1 as side, array_join(slice(words, k + 1, size(words) - k), ' ') as part))))"
     )
-    # Decimals hold products beyond 64 bits.
-    score = F.expr("(cast(2000000 as decimal(7, 0)) * cast(a as decimal(19, 0))) div (cast(l as decimal(19, 0)) + r)")
-    lowest = scored.groupBy("lang", "words", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("s"))
+    cuts = phrases.select("lang", "phrase", "a", F.inline(halves)).join(parts, ["lang", "part"])
+    # At most three cuts a phrase. Decimals hold products beyond 64 bits.
+    cuts = cuts.groupBy("lang", "phrase").agg(F.max("a").alias("a"), F.array_sort(F.collect_list(F.struct("k", "side", "part_f"))).alias("p"))
+    score = "(cast(2000000 as decimal(7, 0)) * cast(a as decimal(19, 0))) div (cast(p[2 * i].part_f as decimal(19, 0)) + p[2 * i + 1].part_f)"
+    lowest = f"array_min(transform(sequence(0, size(p) div 2 - 1), i -> struct({score} as score, i as i, p[2 * i].part_f as l, p[2 * i + 1].part_f as r)))"
+    scored = cuts.select("lang", "phrase", "a", F.expr(lowest).alias("s"))
 
     inner = F.expr(
-        "flatten(transform(sequence(2, size(words) - 1), k -> transform(sequence(1, size(words) - k + 1), i -> slice(words, i, k))))"
+        "flatten(transform(sequence(2, size(words) - 1), k -> transform(sequence(1, size(words) - k + 1), i -> array_join(slice(words, i, k), ' '))))"
     )
-    longer = phrases.where("size(words) > 2").select("lang", "a", F.explode(inner).alias("words"))
-    covered = longer.groupBy("lang", "words").agg(F.max("a").alias("longest"))
-    kept = lowest.join(covered, ["lang", "words"], "left").where(F.coalesce(100 * F.col("longest") < cover * F.col("a"), F.lit(True)))
-    kept = kept.select("lang", F.array_join("words", " ").alias("phrase"), "a", "s.l", "s.r", "s.score")
+    longer = phrases.where("size(words) > 2").select("lang", "a", F.explode(inner).alias("phrase"))
+    covered = longer.groupBy("lang", "phrase").agg(F.max("a").alias("longest"))
+    kept = scored.join(covered, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longest") < cover * F.col("a"), F.lit(True)))
+    kept = kept.select("lang", "phrase", "a", "s.l", "s.r", "s.score")
 
     # The best of each slice first, so that no task orders a whole language.
     order = [F.desc("score"), F.desc("a"), "phrase"]
