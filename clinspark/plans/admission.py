@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from clinspark.operators import admissions as adm
 from clinspark.operators import distributions as dist
-from clinspark.operators import profile
+from clinspark.operators import profile, sparse
 from clinspark.operators.models import scaling_stats
 from clinspark.operators.splits import exact_split, split_counts
-from clinspark.plans.common import load
+from clinspark.plans.common import load, output_path, store
 
 INPUTS = ("adm_patients", "admissions", "diagnoses", "lab_results")
 
@@ -52,6 +52,20 @@ def admission_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return adm.admission_features(admissions, patients, diagnoses, labs)
 
 
+def sparse_admission_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sparse feature vector of each current admission; the dictionary that names
+    the features is stored beside the other model inputs."""
+    admissions, patients, diagnoses, labs = load(spark, base_dir, "admissions", "adm_patients", "diagnoses", "lab_results")
+    stays = adm.current_admissions(admissions)
+    entries = sparse.feature_entries(stays, patients, diagnoses, labs)
+    path = output_path(spark, base_dir, "models", "feature_dictionary")
+    dictionary = store(spark, sparse.feature_dictionary(entries), path)
+    vectors = sparse.sparse_vectors(stays, entries, dictionary).withColumn("n_features", F.lit(dictionary.count()))
+    return stays.select("admission_id", "hospital_expire_flag").join(vectors, "admission_id").select(
+        "admission_id", "hospital_expire_flag", "n_features", "indices", "values"
+    )
+
+
 def admission_lab_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per admission with any valued lab row, the mean per item it has."""
     (labs,) = load(spark, base_dir, "lab_results")

@@ -290,3 +290,23 @@ SELECT fr.patient_id, fr.admission_id, fr.admittime, fr.dischtime, fr.hospital_e
   fr.is_weekend_admission, lm.lab_means, dm.dummies
 FROM fr LEFT JOIN lists ON lists.admission_id = fr.admission_id
 LEFT JOIN lm ON lm.rid = fr.rid LEFT JOIN dm ON dm.rid = fr.rid"""
+
+SPARSE_ADMISSION_FEATURES_SQL = """
+WITH cur AS (SELECT * FROM admissions QUALIFY row_number() OVER (PARTITION BY admission_id ORDER BY src_ord DESC) = 1),
+j AS (SELECT c.*, p.* EXCLUDE (patient_id) FROM cur c LEFT JOIN (SELECT DISTINCT * FROM adm_patients) p USING (patient_id)),
+levels AS (""" + " UNION ALL ".join(f"SELECT admission_id, '{c}' AS c, {c} AS level FROM j WHERE {c} IS NOT NULL" for c in _CATS) + """),
+entries AS (
+  SELECT admission_id, 'age_at_admission' AS name, coalesce(trunc((CAST(admittime AS DATE) - dob) / 365.25), 0) AS value FROM j
+  UNION ALL SELECT admission_id, 'length_of_stay_days',
+    CASE WHEN dischtime IS NULL THEN 1 ELSE greatest(1, floor(epoch(dischtime - admittime) / 86400)) END FROM j
+  UNION ALL SELECT admission_id, 'is_weekend_admission', 1 FROM j WHERE isodow(admittime) IN (6, 7)
+  UNION ALL SELECT admission_id, c || '_' || level, 1 FROM levels l WHERE level > (SELECT min(level) FROM levels m WHERE m.c = l.c)
+  UNION ALL SELECT admission_id, 'lab_mean_' || item_name, avg(value) FROM lab_results WHERE value IS NOT NULL GROUP BY 1, item_name
+  UNION ALL SELECT DISTINCT admission_id, 'diagnosis_' || upper(trim(diagnosis_code)), 1 FROM diagnoses WHERE diagnosis_code IS NOT NULL),
+used AS (SELECT * FROM entries WHERE value <> 0 AND admission_id IN (SELECT admission_id FROM cur)),
+dictionary AS (SELECT name, row_number() OVER (ORDER BY name) - 1 AS i FROM (SELECT DISTINCT name FROM used))
+SELECT c.admission_id, c.hospital_expire_flag, (SELECT count(*) FROM dictionary) AS n_features,
+  coalesce(list(i ORDER BY i) FILTER (WHERE i IS NOT NULL), []) AS indices,
+  coalesce(list(u.value ORDER BY i) FILTER (WHERE i IS NOT NULL), []) AS "values"
+FROM cur c LEFT JOIN (used u JOIN dictionary USING (name)) u ON u.admission_id = c.admission_id
+GROUP BY c.admission_id, c.hospital_expire_flag"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import importlib
 
-_MODULES = ("clinspark.plans.study_sql", "clinspark.plans.admission_sql", "clinspark.plans.jobs_sql", "clinspark.plans.streams_sql")
+_MODULES = ("clinspark.plans.study_sql", "clinspark.plans.admission_sql", "clinspark.plans.jobs_sql", "clinspark.plans.streams_sql", "clinspark.plans.histories_sql")
 
 
 def expected_sql(name: str) -> str | None:

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 NAMES = [
     (admission, "admission_lab_pivot"),
     (admission, "diagnosis_lists"),
+    (admission, "sparse_admission_features"),
     (admission, "age_histogram"),
     (admission, "stay_length_histogram"),
     (admission, "age_density_curve"),
