@@ -7,12 +7,12 @@ write missing values as empty fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Fields may hold line breaks, so a file is read by one task.
+# :func:`csv_scan` reads a file by one task, since fields may hold line breaks.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -32,6 +32,44 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The records of delivered CSV as text: ``record`` and ``header`` (true for the
+    first one of each file).
+
+    Quoted fields may hold line breaks, and a file of any size is read by many
+    tasks. Each counts the quotes in its range of bytes; a running sum over the
+    ranges, one row each, tells whether a range starts inside a field. A record
+    that crosses ranges is put together from its lines. Empty lines between
+    records are passed over. A quote counts wherever it stands, so fields that
+    hold one must be quoted and double it.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = lines.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("place"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("quotes"),
+    )
+    before = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = lines.groupBy("file", "range").agg(F.sum("quotes").alias("n")).select("file", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+
+    own = Window.partitionBy("file", "range").orderBy("place")
+    inside = (F.col("earlier") + F.sum("quotes").over(own) - F.col("quotes")) % 2 == 1
+    read = lines.join(ranges, ["file", "range"]).withColumns({"inside": inside, "number": F.row_number().over(own)})
+    whole = read.where("NOT inside AND quotes = 0").select(F.col("line").alias("record"), ((F.col("range") == 0) & (F.col("number") == 1)).alias("header"))
+
+    # Lines of a longer record belong to the last line before them that begins one.
+    begins = F.when(~F.col("inside"), F.col("place"))
+    last = read.groupBy("file", "range").agg(F.max(F.when(~F.col("inside"), F.struct("range", "place"))).alias("last"))
+    last = last.select("file", "range", F.last("last", ignorenulls=True).over(before).alias("open"))
+    parts = read.withColumn("begin", F.max(begins).over(own)).where("inside OR quotes = 1").join(last, ["file", "range"])
+    key = F.when(F.col("begin").isNotNull(), F.struct("range", F.col("begin").alias("place"))).otherwise(F.col("open"))
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("range", "place", "line"))), lambda x: x["line"]), "\n")
+    joined = parts.groupBy("file", key.alias("key")).agg(text.alias("record")).select("record", F.lit(False).alias("header"))
+    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
+
+
 def csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read delivered CSV record by record, malformed ones included.
 
@@ -44,18 +82,25 @@ def csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     The fields of a malformed record that could be read keep their values. A
     header that doesn't name the schema's columns stops the read.
     """
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
-    rows = (
-        spark.read.schema(T.StructType([*schema.fields, T.StructField("record", T.StringType())]))
-        .options(**options, columnNameOfCorruptRecord="record", columnPruning="false")
-        .options(header=True, enforceSchema=False, multiLine=True)
-        .csv(path)
-    )
+    options = {
+        "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record", "maxCharsPerColumn": "-1",
+    }
+    names = ",".join(schema.names)
+    wrong = F.raise_error(F.concat(F.lit(f"{path}: the header should be {names}, not "), F.col("record")))
+    bare = F.translate("record", '"\ufeff', "")
+    texts = csv_texts(spark, path).where(F.when(~F.col("header"), True).when(bare == names, False).otherwise(wrong.cast("boolean")))
+
+    def parsed(types: str) -> Column:
+        return F.from_csv("record", f"{types}, record string", options)
+
     # Read as text, a record fails only by its number of fields.
-    text = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    fields = F.from_csv("record", f"{text}, record string", {**options, "columnNameOfCorruptRecord": "record"})
-    status = F.when(F.col("record").isNull(), "loaded").when(fields["record"].isNull(), "bad_value").otherwise("field_count")
-    return rows.withColumn("status", status)
+    rows = texts.select(
+        parsed(", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)).alias("row"),
+        parsed(", ".join(f"`{f.name}` string" for f in schema.fields))["record"].isNull().alias("complete"),
+    )
+    status = F.when(F.col("row.record").isNull(), "loaded").when(F.col("complete"), "bad_value").otherwise("field_count")
+    return rows.select("row.*", status.alias("status"))
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
