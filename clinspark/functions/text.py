@@ -50,8 +50,17 @@ def code_lookup(value: Column, codes: Mapping[str, str]) -> Column:
 
 
 def decimal_text(value: Column) -> Column:
-    """A double as its shortest decimal text (``125.0``, ``0.87``); NaN and NULL give NULL."""
-    return nan_to_null(value).cast("string")
+    """A double as its shortest decimal text without exponent (``125.0``, ``0.87``,
+    ``0.0001``); NaN and NULL give NULL."""
+    text = nan_to_null(value).cast("string")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.regexp_replace(text, r"0*E.*|[-.]", "")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substr(whole, power + 2)
+    large = F.concat(F.left(whole, power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def title_label(name: Column) -> Column:

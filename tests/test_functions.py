@@ -42,8 +42,11 @@ def test_coerce_numeric_rejects_text_and_nan(spark):
 
 
 def test_decimal_text(spark):
-    rows = [(125.0,), (0.87,), (float("nan"),), (None,)]
-    assert _one(spark, decimal_text(F.col("x")), rows, "x double") == ["125.0", "0.87", None, None]
+    known = {
+        125.0: "125.0", 0.87: "0.87", float("nan"): None, None: None, 0.0: "0.0", 0.0001: "0.0001", -0.00012345: "-0.00012345",
+        12345678.0: "12345678.0", -1e7: "-10000000.0", 123456789.125: "123456789.125", 1.5e20: "150000000000000000000.0", 9999999.5: "9999999.5",
+    }
+    assert _one(spark, decimal_text(F.col("x")), [(x,) for x in known], "x double") == list(known.values())
 
 
 def test_completed_years_on_leap_day(spark):

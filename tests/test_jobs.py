@@ -55,3 +55,9 @@ def test_stored_adlb_is_ordered(spark, sf0001):
         t = pq.read_table(os.path.join(local, f), columns=["USUBJID", "PARAMCD", "LBDTC"])
         keys += [(u, p, d is not None, d or "") for u, p, d in zip(*[t[c].to_pylist() for c in t.column_names])]
     assert keys and keys == sorted(keys)
+
+
+def test_blank_text_of_a_domain_is_missing(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "domain")
+    spark.createDataFrame([("x ", 1), (" ", 2), ("", 3), (None, 4)], "SEX string, n int").write.parquet(path)
+    assert {r.n: r.SEX for r in jobs.read_domain(spark, path).collect()} == {1: "x ", 2: None, 3: None, 4: None}
