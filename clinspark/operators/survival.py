@@ -47,7 +47,7 @@ def cox_regression(patients: DataFrame, time: str, event: str, covariates: Seque
         beta, information = _maximum(rows, time, event, len(used))
         if beta is not None:
             errors = np.sqrt(np.diag(np.linalg.inv(information)))
-            fitted = {c: (b / found[c].scale, e / found[c].scale) for c, b, e in zip(used, beta, errors, strict=True)}
+            fitted = {c: (float(b) / found[c].scale, float(e) / found[c].scale) for c, b, e in zip(used, beta, errors, strict=True)}
     return [Effect(c, *fitted.get(c, (None, None))) for c in covariates]
 
 
