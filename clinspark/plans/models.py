@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark.functions import length_of_stay_days
 from clinspark.operators import adam, sdtm
 from clinspark.operators import admissions as adm
-from clinspark.operators import metrics
+from clinspark.operators import bootstrap, metrics
 from clinspark.operators import models as ml
 from clinspark.operators import subjects
 from clinspark.operators.splits import exact_split, split_counts
@@ -159,6 +160,26 @@ def readmission_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return imp
 
 
+def readmission_model_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AUC of the readmission forest and what each feature adds to it, with 95%
+    limits over resamples of the test rows; NULL if they have one class only."""
+    fit = fit_readmission(spark, base_dir)
+    feats = list(subjects.SUBJECT_FEATURES)
+    rows = ml.apply_scaling(fit.test, fit.scaling).na.fill(0.0, subset=feats)
+    scores = bootstrap.permuted_scores(rows, fit.model, feats, "Target", SEED).checkpoint()
+    exact = [metrics.roc_auc(scores, score=f"p{i}").first()["auc"] for i in range(len(feats) + 1)]
+    drawn = bootstrap.resampled_auc(scores, len(exact))
+    n, out = scores.count(), []
+    for i, name in enumerate(["AUC", *feats]):
+        if exact[0] is None:
+            out.append((name, n, None, None, None))
+            continue
+        values = drawn[0] - drawn[i] if i else drawn[0]
+        low, high = np.quantile(values[~np.isnan(values)], [0.025, 0.975]).tolist()
+        out.append((name, n, exact[0] - exact[i] if i else exact[0], low, high))
+    return spark.createDataFrame(out, "measure string, rows bigint, estimate double, lower double, upper double")
+
+
 # -- stand-in scores ----------------------------------------------------------------
 
 def stand_in_scores(admissions: DataFrame) -> DataFrame:
