@@ -68,6 +68,16 @@ def daily_bed_census(spark: SparkSession, base_dir: str) -> DataFrame:
     return bed_census(*load(spark, base_dir, "admissions"))
 
 
+def creatinine_results(lab_results: DataFrame) -> DataFrame:
+    """Creatinine results with a value, in the standard unit, and their time ``t``
+    in microseconds: ``src_ord, admission_id, charttime, value, t``."""
+    day = F.datediff(F.to_date("charttime"), F.lit("1970-01-01"))
+    seconds = (F.hour("charttime") * 3600 + F.minute("charttime") * 60).cast("long")
+    time = day * F.lit(86_400_000_000) + (seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), "charttime") * 1_000_000)).cast("long")
+    results = harmonised(lab_results.distinct(), "item_name", "value", "value_unit").where("test = 'Creatinine' AND standard_value IS NOT NULL")
+    return results.select("src_ord", "admission_id", "charttime", F.col("standard_value").alias("value"), time.alias("t"))
+
+
 def creatinine_rises(lab_results: DataFrame) -> DataFrame:
     """Creatinine results at least ``LEAST_RISE`` above the lowest of the 48
     hours before them in the same admission.
@@ -75,11 +85,7 @@ def creatinine_rises(lab_results: DataFrame) -> DataFrame:
     Time is cut into 48-hour spans. Each result joins its own span and, as
     history, the next one, so a stay of years is spread over many tasks.
     """
-    day = F.datediff(F.to_date("charttime"), F.lit("1970-01-01"))
-    seconds = (F.hour("charttime") * 3600 + F.minute("charttime") * 60).cast("long")
-    time = day * F.lit(86_400_000_000) + (seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), "charttime") * 1_000_000)).cast("long")
-    results = harmonised(lab_results.distinct(), "item_name", "value", "value_unit").where("test = 'Creatinine' AND standard_value IS NOT NULL")
-    timed = results.select("src_ord", "admission_id", "charttime", F.col("standard_value").alias("value"), time.alias("t"))
+    timed = creatinine_results(lab_results)
     span = F.floor(F.col("t") / HOURS_48)
     spread = timed.withColumn("span", F.explode(F.array(span, span + 1))).withColumn("own", F.col("span") == span)
     earlier = Window.partitionBy("admission_id", "span").orderBy("t").rangeBetween(-HOURS_48, -1)
