@@ -43,6 +43,10 @@ RAW = {
         "patient_id string, encounter_id string, date date, measure string, value double, "
         "unit string, src_ord bigint"
     ),
+    "registrations": _schema(
+        "reg_id bigint, patient_id string, registered_on date, given_name string, family_name string, "
+        "dob date, gender string, postcode string, phone string"
+    ),
     "adm_patients": _schema(
         "patient_id string, gender string, dob date, ethnicity string, marital_status string"
     ),
