@@ -1,13 +1,14 @@
 """Near-duplicate vectors by lattice hashing.
 
 Random projections to eight dimensions are decoded to the nearest point of the
-E8 lattice, in several tables. A vector is filed under its own lattice cell and
-the closest neighbouring ones; vectors that share a cell are compared by their
-exact cosine.
+E8 lattice. A cell is given by three such points, so that unrelated vectors hardly
+ever meet in one, however many there are. In each of several tables a vector is
+filed under its own cell and the closest neighbouring ones; vectors that share a
+cell are compared by their exact cosine.
 
 Equal vectors are merged first. Links are counted where they are found, each
 pair in one cell only, so no list of pairs is made; crowded cells are compared
-block by block.
+block by block. Only vectors that share a cell travel to it.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinspark.operators.components import connected_components
 
-TABLES = 6
-PROBES = 2  # neighbouring cells per table
-SCALE = 2.2  # lattice units per unit of distance between normalised vectors
+TABLES = 8
+POINTS = 3  # lattice points that make a cell
+PROBES = 3  # neighbouring cells per table
+SCALE = 1.6  # lattice units per unit of distance between normalised vectors
 BLOCK = 1500  # rows of a crowded cell that are compared with as many others
 UNIT = 20_000  # rows of small cells handled together, about
 
@@ -55,19 +58,34 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
 
 
 def lattice_cells(unit: np.ndarray, seed: int = 11) -> np.ndarray:
-    """Cells of normalised vectors: ``rows x TABLES x (1 + PROBES)`` keys."""
+    """Cells of normalised vectors: ``rows x TABLES x (1 + PROBES)`` keys.
+
+    A neighbouring cell has one of its lattice points moved to the next closest.
+    """
     rng = np.random.default_rng([seed, unit.shape[1]])
-    mix = rng.integers(1, 2**62, 8, dtype=np.int64) * 2 + 1
     keys = np.empty((len(unit), TABLES, 1 + PROBES), np.int64)
     for t in range(TABLES):
-        directions = rng.normal(size=(unit.shape[1], 8)) / np.sqrt(8)
-        x = unit @ directions * SCALE + rng.uniform(0, 2, 8)
-        point = nearest_e8(x)
-        closest = np.argsort(-((x - point) @ _neighbours().T), axis=1)[:, :PROBES]
-        cells = np.concatenate([point[:, None], point[:, None] + _neighbours()[closest]], axis=1)
-        with np.errstate(over="ignore"):
-            keys[:, t] = ((cells * 2).astype(np.int64) @ mix + t) * np.int64(0x1E3779B97F4A7C15)
-    return keys
+        own, moves, costs = np.full(len(unit), t, np.int64), [], []
+        for _ in range(POINTS):
+            directions = rng.normal(size=(unit.shape[1], 8)) / np.sqrt(8)
+            mix = rng.integers(1, 2**62, 8, dtype=np.int64) * 2 + 1
+            x = unit @ directions * SCALE + rng.uniform(0, 2, 8)
+            point = nearest_e8(x)
+            towards = (x - point) @ _neighbours().T
+            closest = np.argpartition(-towards, PROBES, axis=1)[:, :PROBES]
+            own += (point * 2).astype(np.int64) @ mix
+            moves.append(((_neighbours() * 2).astype(np.int64) @ mix)[closest])
+            costs.append(-np.take_along_axis(towards, closest, 1))
+        cheapest = np.argsort(np.hstack(costs), axis=1)[:, :PROBES]
+        keys[:, t, 0] = own
+        keys[:, t, 1:] = own[:, None] + np.take_along_axis(np.hstack(moves), cheapest, 1)
+    return keys * np.int64(0x1E3779B97F4A7C15)
+
+
+def _normalised(vectors: pd.Series) -> np.ndarray:
+    x = np.stack(vectors.to_numpy()).astype(np.float64)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _links(cell: int, keys: np.ndarray, unit: np.ndarray, block: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -96,33 +114,32 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     in it, link with nothing; so do vectors of different lengths. Repeated rows
     link with each other.
     """
-    v = F.col("embedding").cast("array<double>")
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType(), vectors.schema["embedding"].dataType.containsNull)
+    v = F.col("embedding") if single else F.col("embedding").cast("array<double>")
     rows = vectors.select("vec_id", "label", v.alias("v"))
     usable = F.expr(
         "label IS NOT NULL AND coalesce(size(v) > 0 AND exists(v, x -> coalesce(x != 0, false))"
         " AND forall(v, x -> coalesce(abs(x) < double('inf'), false)), false)"
     )
-    groups = (
-        rows.where(usable)
-        .groupBy("label", "v")
-        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()  # fixes the node numbers
-    )
 
     @F.pandas_udf("array<bigint>")
     def cells(column: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(column), dtype=object)
-        for size, part in column.groupby(column.map(len)):
-            x = np.stack(part.to_numpy())
-            x = x / np.abs(x).max(1, keepdims=True)
-            keys = lattice_cells(x / np.linalg.norm(x, axis=1, keepdims=True))
-            out[part.index] = pd.Series(list(keys.reshape(len(x), -1)), index=part.index, dtype=object)
+        for _, part in column.groupby(column.map(len)):
+            keys = lattice_cells(_normalised(part))
+            out[part.index] = pd.Series(list(keys.reshape(len(part), -1)), index=part.index, dtype=object)
         return out
 
-    filed = groups.select("node", "copies", "label", "v", cells("v").alias("keys")).withColumn("own", F.explode(F.array_distinct("keys")))
+    groups = (
+        rows.where(usable)
+        .groupBy("label", "v")
+        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        .select("*", F.monotonically_increasing_id().alias("node"), cells("v").alias("keys"))
+        .checkpoint()  # fixes the node numbers
+    )
+    filed = groups.select("node", "label", F.size("v").alias("length"), F.explode(F.array_distinct("keys")).alias("own"))
     # Labels keep to themselves: they and the vector's length are part of the place.
-    filed = filed.withColumn("place", F.xxhash64("own", "label", F.size("v")))
+    filed = filed.select("node", "own", F.xxhash64("own", "label", "length").alias("place"))
     sizes = filed.groupBy("place").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     total = sizes.agg(F.sum("n")).first()[0] or 0
     blocks = F.ceil(F.col("n") / BLOCK)
@@ -136,9 +153,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, cell in part.groupby(["place", "low", "high"], sort=False):
-            x = np.stack(cell["v"].to_numpy())
-            x = x / np.abs(x).max(1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            x = _normalised(cell["v"])
             keys = np.stack(cell["keys"].to_numpy()).reshape(len(x), TABLES, 1 + PROBES)
             block = cell["block"].to_numpy()
             if cell["low"].iloc[0] != cell["high"].iloc[0] and (block == block[0]).all():
@@ -148,7 +163,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
                 found.append(_summary(a, b, cell["node"].to_numpy(), cell["copies"].to_numpy()))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
 
-    links = placed.select("node", "copies", "v", "keys", "own", "place", "block", "low", "high", unit.alias("unit"))
+    links = placed.select("node", "own", "place", "block", "low", "high", unit.alias("unit"))
+    links = links.join(groups.select("node", "copies", "v", "keys"), "node")
     links = links.groupBy("unit").applyInPandas(compare, "a bigint, b bigint, links bigint").checkpoint()
     roots = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

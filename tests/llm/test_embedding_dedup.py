@@ -62,3 +62,12 @@ def test_pairs_at_the_limit_share_a_cell():
     b /= np.linalg.norm(b, axis=1, keepdims=True)
     keys = [lattice_cells(x).reshape(len(x), -1) for x in (a, 0.98 * a + np.sqrt(1 - 0.98**2) * b)]
     assert (keys[0][:, :, None] == keys[1][:, None]).any((1, 2)).mean() > 0.999
+
+
+def test_unrelated_vectors_rarely_meet_at_any_size():
+    x = np.random.default_rng(2).normal(size=(200_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    keys = np.concatenate([lattice_cells(part).reshape(len(part), -1) for part in np.split(x, 40)])
+    for n in (10_000, 200_000):
+        _, rows = np.unique(keys[:n], return_counts=True)
+        assert (rows * (rows - 1) // 2).sum() / n < 1
