@@ -1,13 +1,15 @@
 """WARC archives: a writer, and a reader that salvages damaged files.
 
-Each record is a gzip member of its own. The reader checks a member's checksum,
-the version line, the length and the payload digest. Where a check fails it
-searches for the next member or version line that holds a valid record, goes on
-from there, and returns the skipped bytes as a quarantined gap.
+The writer makes each record a gzip member of its own; the reader also takes plain
+records and members with several. It checks a member's checksum, the version line,
+the length and the digests of block and payload. Where a check fails it searches for
+the next member or version line that holds a valid record, goes on from there, and
+returns the skipped bytes as a quarantined gap.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -22,7 +24,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"  # for pages without a capture time
 RECORDS_PER_FILE = 4000
 _EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff0300") + bytes(8)
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|WARC/(?:0\.1[78]|1\.[01])\r\n")
 _LIMIT = 1 << 20  # bytes unpacked at once
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 
@@ -77,7 +79,8 @@ def _member(page: str | None, url: str | None, refers: str | None, digest: str,
 
 def records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | None]]:
     """Records of an archive: ``start, end, fields, payload``. Quarantined gaps
-    have neither fields nor payload."""
+    have neither fields nor payload. Records of one gzip member share its place, and
+    so does a gap between them."""
     at = gap = 0
     while at < len(data):
         found = _record(data, at)
@@ -87,19 +90,20 @@ def records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
             continue
         if gap < at:
             yield gap, at, None, None
-        end, fields, payload = found
-        if fields is not None:
+        end, parts = found
+        for fields, payload in parts:
             yield at, end, fields, payload
         at = gap = end
     if gap < len(data):
         yield gap, len(data), None, None
 
 
-def _record(data: bytes, at: int) -> tuple[int, dict[str, str] | None, bytes | None] | None:
-    """The valid record, or empty member, that starts at ``at``; its end first."""
-    if data.startswith(b"WARC/1.", at):
+def _record(data: bytes, at: int) -> tuple[int, list[tuple[dict[str, str] | None, bytes | None]]] | None:
+    """End and content of the valid record, or of the member with valid records or
+    none at all, that starts at ``at``."""
+    if data.startswith(b"WARC/", at):
         parsed = _parsed(data, at)
-        return parsed and (parsed[2], parsed[0], parsed[1])
+        return parsed and (parsed[2], [parsed[:2]])
     if not data.startswith(b"\x1f\x8b\x08", at):
         return None
     unpack, parts, fed = zlib.decompressobj(31), [], at
@@ -107,17 +111,15 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str] | None, bytes | N
         while not unpack.eof and fed < len(data):
             parts.append(unpack.decompress(data[fed : fed + _LIMIT]))
             fed += _LIMIT
-            if parts[0] and not b"WARC/1.".startswith(parts[0][:7]):
+            if parts[0] and not b"WARC/".startswith(parts[0][:5]):
                 return None
     except zlib.error:
         return None
     if not unpack.eof:
         return None
     end, text = min(fed, len(data)) - len(unpack.unused_data), b"".join(parts)
-    if not text:
-        return end, None, None
-    parsed = _parsed(text, 0)
-    return (end, parsed[0], parsed[1]) if parsed and parsed[2] == len(text) else None
+    inside = [(fields, payload) for _, _, fields, payload in records(text)]
+    return (end, inside) if not text or any(fields for fields, _ in inside) else None
 
 
 def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
@@ -126,7 +128,7 @@ def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     lines = data[at:stop].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
     size = fields.get("content-length", "")
-    if stop < 0 or not re.fullmatch(r"WARC/1\.[01]", lines[0]) or not re.fullmatch("[0-9]{1,18}", size):
+    if stop < 0 or not _START.match(data, at) or not re.fullmatch("[0-9]{1,18}", size):
         return None
     start, end = stop + 4, stop + 4 + int(size)
     if data[end : end + 4] != b"\r\n\r\n":
@@ -136,13 +138,22 @@ def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     head, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
     length = re.search(rb"(?i)\r\ncontent-length: *([0-9]{1,18})", head)
     fields["payload-length"] = length[1].decode() if length else str(len(payload))
-    name, _, digest = fields.get("warc-payload-digest", "").partition(":")
-    hexadecimal = name == "sha1" and len(digest) == 40
-    if hexadecimal and fields.get("warc-type") != "revisit" and hashlib.sha1(payload).hexdigest() != digest.lower():
+    # A chunked payload's digest may be that of the joined chunks, and a request's or revisit's that of the page.
+    own = fields.get("warc-type") not in ("request", "revisit") and not re.search(rb"(?i)\r\ntransfer-encoding: *chunked", head)
+    if not _matches(fields.get("warc-block-digest"), block) or own and not _matches(fields.get("warc-payload-digest"), payload):
         return None
     return fields, payload, end + 4
 
 
+def _matches(digest: str | None, data: bytes) -> bool:
+    """Whether ``data`` has this SHA-1, in base 16 or 32. Other digests aren't checked."""
+    name, _, value = (digest or "").partition(":")
+    if name.lower() != "sha1" or len(value) not in (32, 40):
+        return True
+    found = hashlib.sha1(data).digest()
+    return value.lower() == (found.hex() if len(value) == 40 else base64.b32encode(found).decode().lower())
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read the archives under ``path``, each file in one task.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -33,6 +34,32 @@ def test_reader_goes_on_behind_damage():
     assert list(records(b"")) == []
 
 
+def test_records_of_one_member():
+    members, _ = archive()
+    plain = [gzip.decompress(m) for m in members]
+    whole = gzip.compress(b"".join(plain), mtime=0)
+    assert [(s, e, p) for s, e, _, p in records(whole)] == [(0, len(whole), b"x%d" % i) for i in range(6)]
+    damaged = gzip.compress(b"".join(plain[:2]) + plain[2].replace(b"x2", b"y2") + plain[3], mtime=0)
+    assert [p for *_, p in records(members[5] + damaged)] == [b"x5", b"x0", b"x1", None, b"x3"]
+
+
+def test_other_versions_and_digests():
+    record = gzip.decompress(archive()[0][0])
+    value = hashlib.sha1(b"x0")
+    base32 = record.replace(value.hexdigest().encode(), base64.b32encode(value.digest()))
+    for good in (base32, record.replace(b"WARC/1.1", b"WARC/0.18"), base32.replace(b"WARC/1.1", b"WARC/0.17")):
+        assert [p for *_, p in records(good)] == [b"x0"]
+        assert [p for *_, p in records(good.replace(b"x0\r\n\r\n", b"y0\r\n\r\n"))] == [None]
+    block = record[record.index(b"HTTP/1.1") : -4]
+    checked = record.replace(b"WARC-Type", b"WARC-Block-Digest: sha1:" + hashlib.sha1(block).hexdigest().encode() + b"\r\nWARC-Type")
+    assert [p for *_, p in records(checked)] == [b"x0"]
+    assert [p for *_, p in records(checked.replace(b"200 OK", b"404 OK"))] == [None]
+    chunked = record.replace(b"Content-Length: 2\r\n", b"Transfer-Encoding: chunked\r\n").replace(b"x0\r\n\r\n", b"2\r\nx0\r\n0\r\n\r\n\r\n\r\n")
+    grown = len(chunked) - len(record)
+    chunked = chunked.replace(f"Content-Length: {len(block)}".encode(), f"Content-Length: {len(block) + grown}".encode())
+    assert [p for *_, p in records(chunked)] == [b"2\r\nx0\r\n0\r\n\r\n"]
+
+
 def test_round_trip_with_revisits(spark, scratch_dir):
     page = "é" * 600
     rows = [(1, "u 1\n", page), (2, None, page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", page), (6, "u", "z" * 3_000_000), (2, None, page)]
