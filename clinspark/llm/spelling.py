@@ -203,6 +203,13 @@ def spelling_variants(vocabulary: DataFrame) -> DataFrame:
     return near.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
+def letter_runs(docs: DataFrame) -> DataFrame:
+    """Every run of Latin letters in the texts, with A to Z in lower case: ``doc_id, word``."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit("[A-Za-zÀ-ÿ]+"), F.lit(0))).alias("run"))
+    return runs.select("doc_id", F.translate("run", upper, upper.lower()).alias("word"))
+
+
 def vocabulary(tokens: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
     """Count the strings in column ``word`` that are long and frequent enough."""
     return (

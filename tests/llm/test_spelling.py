@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from clinspark.llm.spelling import near_words, spelling_variants, vocabulary
+from clinspark.llm.spelling import letter_runs, near_words, spelling_variants, vocabulary
 
 
 def one_edit(a, b):
@@ -68,3 +68,8 @@ def test_vocabulary_and_no_words(spark):
     words = vocabulary(tokens)
     assert [tuple(r) for r in words.collect()] == [("apple", 3)]
     assert spelling_variants(words.where("false")).count() == 0
+
+
+def test_letter_runs(spark):
+    docs = spark.createDataFrame([(1, "Ab-c É1été\n"), (2, None), (3, ""), (None, "x")], "doc_id bigint, text string")
+    assert sorted(letter_runs(docs).collect(), key=repr) == sorted([(1, "ab"), (1, "c"), (1, "É"), (1, "été"), (None, "x")], key=repr)
