@@ -21,7 +21,6 @@ from clinspark.llm.quality import fit_quality, quality_score
 from clinspark.llm.quality_rules import POLICIES, breaks, rule_ledger
 from clinspark.llm.sharding import shard_rows
 from clinspark.llm.simhash import simhash_groups
-from clinspark.llm.spelling import LEAST_LENGTH, spelling_variants, vocabulary
 from clinspark.llm.warc import read_warc, write_warc
 from clinspark.sources import work_path
 
@@ -122,23 +121,6 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usual form of each word that documents spell in several ways.
-
-    One in 97 of the runs of letters, chosen by document and run, loses a letter
-    first, so that the corpus holds typing errors of known origin.
-    """
-    docs = _table(spark, base_dir, "documents")
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit("[A-Za-zÀ-ÿ]+"), F.lit(0))).alias("run"))
-    runs = runs.select(F.translate("run", upper, upper.lower()).alias("run"), "doc_id").where(F.char_length("run") >= LEAST_LENGTH)
-    runs = runs.withColumn("h", F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run")))
-    cut = F.expr("concat(left(run, cast(h % char_length(run) as int)), substring(run, cast(h % char_length(run) as int) + 2))")
-    return spelling_variants(vocabulary(runs.select(F.when(F.col("h") % 97 == 0, cut).otherwise(F.col("run")).alias("word")))).select(
-        "word", "form", "root", "n", "n_near", "form_n"
-    )
-
-
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measurements of each document, the rules it breaks, and the verdict of the
     full policy."""

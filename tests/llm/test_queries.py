@@ -4,16 +4,12 @@ with nulls and repeated rows."""
 from __future__ import annotations
 
 import os
-import re
-import zlib
-from collections import Counter, defaultdict
 
 import pytest
 
 from clinspark.llm import queries
 from tests.llm.test_collocations import plain_collocations
 from tests.llm.test_quality_rules import plain_measures
-from tests.llm.test_spelling import one_edit
 
 
 @pytest.fixture(scope="module")
@@ -21,45 +17,6 @@ def documents(spark, odd_dir):
     return spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "lang", "text").collect()
 
 
-def plain_lower(text):
-    return "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
-
-
-def test_spelling_groups(spark, odd_dir, documents):
-    counts = Counter()
-    for r in documents:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", r.text or ""):
-            run = plain_lower(run)
-            h = zlib.crc32(f"{r.doc_id}:{run}".encode())
-            if h % 97 == 0:
-                run = run[: h % len(run)] + run[h % len(run) + 1 :]
-            counts[run] += len(run) >= 5
-    counts = {w: n for w, n in counts.items() if n >= 3}
-    # Words one edit apart share the word itself or what is left without one letter.
-    shared = defaultdict(set)
-    for w in counts:
-        for part in {w, *(w[:i] + w[i + 1 :] for i in range(len(w)))}:
-            shared[part].add(w)
-    near = {w: set() for w in counts}
-    for words in shared.values():
-        for a in words:
-            near[a] |= {b for b in words if one_edit(a, b)}
-    form = {}
-    for w, others in near.items():
-        best = min(others, key=lambda v: (-counts[v], v), default=None)
-        form[w] = best if best is not None and counts[best] >= 2 * counts[w] else None
-    want = set()
-    for w, n in counts.items():
-        root = w
-        while form[root] is not None:
-            root = form[root]
-        want.add((w, form[w], root, n, len(near[w]), counts.get(form[w])))
-    found = queries.spelling_groups(spark, odd_dir)
-    assert found.columns == ["word", "form", "root", "n", "n_near", "form_n"]
-    rows = [tuple(r) for r in found.collect()]
-    assert len(rows) == len(want) and set(rows) == want
-
-
 def test_quality_rules(spark, odd_dir, documents):
     want = []
     for r in documents:
