@@ -7,6 +7,12 @@ write missing values as empty fields.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,42 +38,78 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records from the lines of byte ranges, which arrive in order.
+
+    ``earlier`` has the quotes before a range. What a range holds of a record
+    shared with others keeps its ``file`` and ``range``; ``opens`` marks the first part.
+    """
+    place, odd, opens, held = None, 0, False, []
+
+    def rows(texts: pa.Array, header: bool = False, part: bool = False) -> pa.RecordBatch:
+        n = len(texts)
+        own = [place[0] if part else None] * n, [place[1] if part else None] * n
+        columns = [texts, pa.array([header and i == 0 for i in range(n)], pa.bool_()), pa.array(own[0], pa.string()), pa.array(own[1], pa.int64()), pa.array([opens] * n, pa.bool_())]
+        return pa.RecordBatch.from_arrays(columns, ["record", "header", "file", "range", "opens"])
+
+    def shared() -> pa.RecordBatch:
+        return rows(pa.array(["\n".join(held)], pa.string()), part=True)
+
+    for batch in batches:
+        file, start = batch["file"], batch["range"]
+        turned = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(start[1:], start[:-1]))
+        turns = np.flatnonzero(turned.to_numpy(zero_copy_only=False)) + 1
+        for low, high in pairwise([0, *turns.tolist(), batch.num_rows]):
+            first = place != (here := (file[low].as_py(), start[low].as_py()))
+            if first:
+                if held:
+                    yield shared()
+                place, odd, opens, held = here, batch["earlier"][low].as_py() % 2, False, []
+            lines = batch["line"][low:high]
+            after = (odd + np.cumsum(pc.count_substring(lines, '"').to_numpy())) % 2
+            begins = np.flatnonzero(np.append(odd, after[:-1]) == 0)
+            bounds = np.unique(np.concatenate([[0], begins, [high - low]]))
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines), "\n")
+            header = first and here[1] == 0 and bounds[1] == 1 and after[0] == 0
+            if odd:  # the first text goes on with an open record
+                held.append(texts[0].as_py())
+                texts = texts[1:]
+                if len(texts) or not after[-1]:
+                    yield rows(pa.array(["\n".join(held)], pa.string())) if opens else shared()
+                    held = []
+            if after[-1] and len(texts):
+                opens, held = True, [texts[-1].as_py()]
+                texts = texts[:-1]
+            odd = int(after[-1])
+            yield rows(texts, header)
+    if held:
+        yield shared()
+
+
 def csv_texts(spark: SparkSession, path: str) -> DataFrame:
     """The records of delivered CSV as text: ``record`` and ``header`` (true for the
     first one of each file).
 
     Quoted fields may hold line breaks, and a file of any size is read by many
     tasks. Each counts the quotes in its range of bytes; a running sum over the
-    ranges, one row each, tells whether a range starts inside a field. A record
-    that crosses ranges is put together from its lines. Empty lines between
-    records are passed over. A quote counts wherever it stands, so fields that
-    hold one must be quoted and double it.
+    ranges, one row each, tells whether a range starts inside a field. Then each
+    task joins its lines to records, and only parts of records that cross ranges
+    are shuffled. Empty lines between records are passed over. A quote counts
+    wherever it stands, so fields that hold one must be quoted and double it.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    lines = lines.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("range"),
-        F.monotonically_increasing_id().alias("place"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("quotes"),
-    )
+    lines = lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"))
     before = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = lines.groupBy("file", "range").agg(F.sum("quotes").alias("n")).select("file", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-
-    own = Window.partitionBy("file", "range").orderBy("place")
-    inside = (F.col("earlier") + F.sum("quotes").over(own) - F.col("quotes")) % 2 == 1
-    read = lines.join(ranges, ["file", "range"]).withColumns({"inside": inside, "number": F.row_number().over(own)})
-    whole = read.where("NOT inside AND quotes = 0").select(F.col("line").alias("record"), ((F.col("range") == 0) & (F.col("number") == 1)).alias("header"))
-
-    # Lines of a longer record belong to the last line before them that begins one.
-    begins = F.when(~F.col("inside"), F.col("place"))
-    last = read.groupBy("file", "range").agg(F.max(F.when(~F.col("inside"), F.struct("range", "place"))).alias("last"))
-    last = last.select("file", "range", F.last("last", ignorenulls=True).over(before).alias("open"))
-    parts = read.withColumn("begin", F.max(begins).over(own)).where("inside OR quotes = 1").join(last, ["file", "range"])
-    key = F.when(F.col("begin").isNotNull(), F.struct("range", F.col("begin").alias("place"))).otherwise(F.col("open"))
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("range", "place", "line"))), lambda x: x["line"]), "\n")
-    joined = parts.groupBy("file", key.alias("key")).agg(text.alias("record")).select("record", F.lit(False).alias("header"))
-    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
+    ranges = lines.groupBy("file", "range").agg(F.sum(F.regexp_count("line", F.lit('"')) % 2).alias("n"))
+    ranges = ranges.select("file", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+
+    read = lines.join(F.broadcast(ranges), ["file", "range"]).select("line", "file", "range", "earlier")
+    read = read.mapInArrow(_joined_lines, "record string, header boolean, file string, range bigint, opens boolean")
+    whole = read.where("file IS NULL").select("record", "header")
+    parts = read.where("file IS NOT NULL").withColumn("number", F.sum(F.col("opens").cast("int")).over(Window.partitionBy("file").orderBy("range", "opens")))
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("range", "opens", "record"))), lambda x: x["record"]), "\n")
+    crossing = parts.groupBy("file", "number").agg(text.alias("record")).select("record", F.lit(False).alias("header"))
+    return whole.unionByName(crossing).withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
 
 
 def csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
