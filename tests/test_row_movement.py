@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.readwriter import DataFrameWriter
 
+from clinspark.plans import jobs
 from clinspark.sources.csv import csv_texts
 
 
@@ -30,3 +32,17 @@ def test_csv_lines_are_not_joined_by_sorting(spark, plan, scratch_dir):
     texts = csv_texts(spark, f"{scratch_dir}/t.csv")
     assert "SortMergeJoin" not in plan(texts)
     assert {r.record for r in texts.collect()} == {"a,b", '1,"x\ny"'}
+
+
+def test_rows_are_stored_by_status_without_a_sort(spark, scratch_dir, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    usual = spark.conf.get(setting)
+    stored = jobs._store_by_status(spark, _rows(spark).selectExpr("x", "CAST(g AS string) AS status"), f"{scratch_dir}/t")
+    assert stored.count() == 100
+    assert seen[0] > 3 and spark.conf.get(setting) == usual
