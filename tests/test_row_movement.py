@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
+from clinspark.operators.sequence import sequence_number
 from clinspark.plans import jobs
 from clinspark.sources.csv import csv_texts
 
@@ -26,6 +27,10 @@ def _rows(spark) -> DataFrame:
     return spark.range(100).selectExpr("id % 3 AS g", "id AS x")
 
 
+def test_numbering_sorts_rows_once(spark, plan):
+    assert "SortMergeJoin" not in plan(sequence_number(_rows(spark), "g", "x", "n"))
+
+
 def test_csv_lines_are_not_joined_by_sorting(spark, plan, scratch_dir):
     with open(f"{scratch_dir}/t.csv", "w") as file:
         file.write('a,b\n1,"x\ny"\n')
