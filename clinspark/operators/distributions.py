@@ -97,7 +97,7 @@ def box_stats(long: DataFrame, group_cols: list[str], value: str = "value") -> D
     them."""
     v = F.col(value).cast("double")
     quart = exact_quantiles(long, group_cols, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    fenced = long.join(quart, group_cols, "inner")
+    fenced = long.join(F.broadcast(quart), group_cols, "inner")
     low_fence = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     high_fence = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     whiskers = fenced.groupBy(*group_cols).agg(

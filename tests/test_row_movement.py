@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
+from clinspark.operators.quantiles import exact_quantiles
 from clinspark.operators.sequence import sequence_number
 from clinspark.plans import jobs
 from clinspark.sources.csv import csv_texts
@@ -27,6 +28,11 @@ def _rows(spark) -> DataFrame:
     return spark.range(100).selectExpr("id % 3 AS g", "id AS x")
 
 
+def test_quantile_cuts_come_to_the_rows(spark, plan):
+    # Only the results, one row per group, meet in a sorted join.
+    assert plan(exact_quantiles(_rows(spark), ["g"], "x", [0.5], ["median"])).count("SortMergeJoin") == 1
+
+
 def test_numbering_sorts_rows_once(spark, plan):
     assert "SortMergeJoin" not in plan(sequence_number(_rows(spark), "g", "x", "n"))
 
