@@ -2,7 +2,8 @@
 (or none), so accepted and quarantined rows can be written in one pass.
 
 Membership rules ("unknown patient", "unknown encounter") are left joins to
-the distinct keys of the parent table, never a collected key list.
+the distinct keys of the parent table, never a collected key list. They are hash
+joins, which needn't sort the rows that they check.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def first_failing(rules: Sequence[tuple[str, Column]]) -> Column:
 def with_membership(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``key`` occurs in ``parent``."""
     keys = parent.select(key).distinct().withColumn(flag, F.lit(True))
-    return df.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df.join(keys.hint("shuffle_hash"), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def validate_study(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -82,7 +83,7 @@ def validate_admissions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     bounds = admissions.groupBy("admission_id").agg(
         F.min("admittime").alias("_start"), F.max("dischtime").alias("_end"), F.lit(True).alias("_known")
     )
-    lab = labs.join(bounds, "admission_id", "left")
+    lab = labs.join(bounds.hint("shuffle_hash"), "admission_id", "left")
     out["lab_results"] = lab.withColumn(
         "rule",
         first_failing(

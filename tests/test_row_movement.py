@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
+from clinspark.operators.quality import with_membership
 from clinspark.operators.quantiles import exact_quantiles
 from clinspark.operators.sequence import sequence_number
 from clinspark.plans import jobs
@@ -37,6 +38,10 @@ def test_numbering_sorts_rows_once(spark, plan):
     assert "SortMergeJoin" not in plan(sequence_number(_rows(spark), "g", "x", "n"))
 
 
+def test_membership_needs_no_sort(spark, plan):
+    assert "Sort" not in plan(with_membership(_rows(spark), _rows(spark), "x", "known"))
+
+
 def test_csv_lines_are_not_joined_by_sorting(spark, plan, scratch_dir):
     with open(f"{scratch_dir}/t.csv", "w") as file:
         file.write('a,b\n1,"x\ny"\n')
